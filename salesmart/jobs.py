@@ -14,22 +14,35 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import approx as A
 from .operators import gold as G
+from .operators import history as H
+from .operators import reconcile as RC
+from .operators import validation as V
 from .operators import quality as Q
 from .operators import reports as R
 from .operators import silver as S
 from .plans import refresh as P
+from .plans import history_sync as HS
 from .plans.concurrency import run_level
+from .plans.history_sync import start_history
+from .plans.quarantine import quarantine_orders
 from .plans.layers import Warehouse
-from .plans.sync import full_refresh_sync
+from .plans import sync as SY
 from .plans.workspace import run_warehouse
 from .schemas import SORT_KEYS, SOURCE_TABLES
-from .sources.envelope import normalize_orders, to_raw, with_fingerprint
+from .sources.envelope import normalize_orders, parsed_orders, to_raw, with_fingerprint, with_parsed_orders
+from .sources.extract import extract_since, to_micros
 from .sources.snapshot import read_source, read_sources
 
 UTC = timezone.utc
 EMITTED_AT = datetime(2027, 1, 1, tzinfo=UTC)
 NORMALIZED_AT = datetime(2027, 1, 2, tzinfo=UTC)
+# Parameters of the extract jobs.
+CURSOR_START = datetime(2026, 6, 30, tzinfo=UTC)
+SYNC_EMITTED_AT = datetime(2027, 1, 1, tzinfo=UTC)
+CATCH_UP_START = datetime(2022, 1, 1, tzinfo=UTC)
+CATCH_UP_BATCH = 100_000
 
 
 # Shared building blocks.
@@ -65,7 +78,7 @@ def _publish(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
 def _landed(spark: SparkSession, source_dir: str, label: str, names=SOURCE_TABLES) -> Warehouse:
     """A run warehouse with the given sources landed in bronze."""
     wh = run_warehouse(spark, label)
-    full_refresh_sync(wh, read_sources(spark, source_dir, names), EMITTED_AT, NORMALIZED_AT).collect()
+    SY.full_refresh_sync(wh, read_sources(spark, source_dir, names), EMITTED_AT, NORMALIZED_AT).collect()
     return wh
 
 
@@ -258,7 +271,7 @@ def build_and_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fully re-land the sources, rebuild silver and gold, run all checks."""
     wh = run_warehouse(spark, "daily_refresh")
-    full_refresh_sync(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT).collect()
+    SY.full_refresh_sync(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT).collect()
     try:
         return P.run_pipeline(wh)
     except Q.ChecksFailed as failed:
@@ -293,12 +306,103 @@ def row_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_fingerprint(read_source(spark, source_dir, "tbcustomers"))
 
 
-def full_refresh_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land all five sources in bronze; row counts per source."""
     wh = run_warehouse(spark, "full_refresh_sync")
-    return full_refresh_sync(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT)
+    return SY.full_refresh_sync(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT)
 
 
 def materialize_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "materialize_sorted")
     orders = silver_in_memory(spark, source_dir)["silver_orders"]
     return wh.materialize(orders, " silver ", "silver_orders", sort_by=["code"])
+
+
+def cursor_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders past the stored mark; the next mark is stored with the extract."""
+    wh = run_warehouse(spark, "cursor_extract")
+    rows, mark = extract_since(read_source(spark, source_dir, "tborders"), "orderdate", CURSOR_START)
+    stored = wh.materialize(rows, "bronze", "tborders_extract", sort_by=["orderdate", "code"])
+    wh.spark.sql(
+        "ALTER TABLE `bronze`.`tborders_extract` SET TBLPROPERTIES "
+        f"('salesmart.cursor' = '{to_micros(mark)}')"
+    )
+    return stored
+
+
+def incremental_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the orders past the raw history's cursor as a new load."""
+    wh = run_warehouse(spark, "incremental_sync")
+    start_history(wh, read_source(spark, source_dir, "raw_tborders"))
+    return HS.incremental_sync(wh, read_source(spark, source_dir, "tborders"), SYNC_EMITTED_AT, SYNC_EMITTED_AT)
+
+
+def sync_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = run_warehouse(spark, "sync_catch_up")
+    return HS.catch_up(wh, read_source(spark, source_dir, "tborders"), CATCH_UP_START, CATCH_UP_BATCH)
+
+
+# Raw order history.
+
+def _parsed_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parsed_orders(read_source(spark, source_dir, "raw_tborders"))
+
+
+def raw_latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.latest_per_code(_parsed_raw_orders(spark, source_dir))
+
+
+def fingerprint_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.dedup_records(_parsed_raw_orders(spark, source_dir))
+
+
+def sync_load_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_source(spark, source_dir, "raw_tborders")
+    return H.load_stats(with_parsed_orders(raw))
+
+
+def normalize_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable raw order rows normalized; the others stored with a reason."""
+    wh = run_warehouse(spark, "normalize_quarantine")
+    good, _ = quarantine_orders(wh, read_source(spark, source_dir, "raw_tborders"))
+    return good
+
+
+def orders_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the orders snapshot into the latest-version order table."""
+    wh = run_warehouse(spark, "orders_upsert_merge")
+    target = wh.materialize(raw_latest_orders(spark, source_dir), "bronze", "orders_current", sort_by=["code"])
+    merged = H.merge_snapshot(target, read_source(spark, source_dir, "tborders"))
+    return wh.materialize(merged, "bronze", "orders_current", sort_by=["code"])
+
+
+# Reconciliation, validation and estimates.
+
+def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_in_memory(spark, source_dir)
+    return RC.line_value_reconciliation(s["silver_orders"], s["silver_order_details"])
+
+
+def mart_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = run_warehouse(spark, "mart_revenue_reconciliation")
+    silver = _stored_silver(spark, source_dir, wh)
+    return RC.mart_revenue_reconciliation(_stored_gold(wh, silver))
+
+
+def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.validate_sources(read_sources(spark, source_dir))
+
+
+def approx_distinct_orders_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_in_memory(spark, source_dir)
+    return A.approx_distinct_orders_by_period(s["silver_orders"], s["silver_order_details"])
+
+
+def approx_products_sold_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_in_memory(spark, source_dir)
+    return A.approx_products_sold_by_category(s["silver_order_details"], s["silver_products"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_in_memory(spark, source_dir)
+    return A.heavy_products(s["silver_order_details"], s["silver_products"])

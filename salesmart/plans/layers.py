@@ -43,6 +43,15 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _plain(path: str) -> str:
+    """A location without a local-file scheme or trailing slash, for comparing."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            path = path[len(prefix):]
+            break
+    return path.rstrip("/")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Layers stored under one root folder and registered in the catalog."""
@@ -59,9 +68,23 @@ class Warehouse:
         )
         return layer
 
-    def exists(self, layer: str | None, name: str) -> bool:
+    def registered(self, layer: str | None, name: str) -> bool:
+        """True when the catalog has the table, whoever stored it."""
         return self.spark.catalog.tableExists(f"`{layer_name(layer)}`.`{name}`")
 
+    def exists(self, layer: str | None, name: str) -> bool:
+        """True when the catalog has the table stored under this warehouse.
+
+        Layer names are shared by every warehouse of a session; a table of the
+        same name stored elsewhere is not this warehouse's table, and a write
+        here re-registers the name.
+        """
+        if not self.registered(layer, name):
+            return False
+        loc = self._location(layer_name(layer), name)
+        root = _plain(self.root)
+        return loc is not None and (_plain(loc) == root or _plain(loc).startswith(root + "/"))
+
     def read(self, layer: str | None, name: str) -> DataFrame:
         """A stored table by layer and name; an unknown one raises."""
         layer = layer_name(layer)
@@ -71,15 +94,18 @@ class Warehouse:
             raise LookupError(f"unknown table {name!r} in layer {layer!r}")
         return self.spark.table(_ident(layer, name))
 
-    def location(self, layer: str | None, name: str) -> str | None:
-        layer = layer_name(layer)
-        if not self.exists(layer, name):
-            return None
+    def _location(self, layer: str, name: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(layer, name)}").where(
             F.col("col_name") == "Location"
         ).collect()
         return rows[0]["data_type"] if rows else None
 
+    def location(self, layer: str | None, name: str) -> str | None:
+        layer = layer_name(layer)
+        if not self.exists(layer, name):
+            return None
+        return self._location(layer, name)
+
     def properties(self, layer: str | None, name: str) -> dict[str, str]:
         layer = layer_name(layer)
         if not self.exists(layer, name):
@@ -153,6 +179,9 @@ class Warehouse:
             # A changed schema cannot be swapped in place: re-register.  The
             # catalog entry is external, so dropping it deletes no data.
             self.spark.sql(f"DROP TABLE {ident}")
+        elif self.registered(layer, name):
+            # The name belongs to a table stored elsewhere: take it over.
+            self.spark.sql(f"DROP TABLE {ident}")
         self.spark.sql(f"CREATE TABLE {ident} USING {ENGINE} LOCATION '{_quote(path)}'")
 
     # Listing.
@@ -161,7 +190,8 @@ class Warehouse:
         layer = layer_name(layer)
         if not self.spark.catalog.databaseExists(layer):
             raise LookupError(f"unknown layer {layer!r}")
-        return sorted(t.name for t in self.spark.catalog.listTables(layer) if not t.isTemporary)
+        tables = self.spark.catalog.listTables(layer)
+        return sorted(t.name for t in tables if not t.isTemporary and self.exists(layer, t.name))
 
     def table_stats(self, layer: str | None, names: Iterable[str] | None = None) -> DataFrame:
         """``name, engine, total_rows`` per table of a layer, in name order.

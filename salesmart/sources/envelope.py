@@ -100,8 +100,13 @@ def normalize_orders(raw: DataFrame, normalized_at: datetime | Column) -> DataFr
     return normalize(raw, RAW_ORDER_RECORD, normalized_at)
 
 
+def with_parsed_orders(raw: DataFrame) -> DataFrame:
+    """Raw order records, all raw columns kept, plus their typed fields."""
+    return raw.select("*", *parsed_columns(F.col("_payload"), RAW_ORDER_RECORD))
+
+
 def parsed_orders(raw: DataFrame) -> DataFrame:
-    """Raw order records with their typed fields, without load metadata."""
+    """Typed order fields with the row id and emission time (no payload)."""
     return raw.select(*parsed_columns(F.col("_payload"), RAW_ORDER_RECORD), "_row_id", "_emitted_at")
 
 
