@@ -78,7 +78,7 @@ def _publish(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
 def _landed(spark: SparkSession, source_dir: str, label: str, names=SOURCE_TABLES) -> Warehouse:
     """A run warehouse with the given sources landed in bronze."""
     wh = run_warehouse(spark, label)
-    SY.full_refresh_sync(wh, read_sources(spark, source_dir, names), EMITTED_AT, NORMALIZED_AT).collect()
+    SY.land_sources(wh, read_sources(spark, source_dir, names), EMITTED_AT, NORMALIZED_AT)
     return wh
 
 

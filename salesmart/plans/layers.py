@@ -168,7 +168,7 @@ class Warehouse:
 
     def _point_to(self, layer: str, name: str, path: str, df: DataFrame) -> None:
         ident = _ident(layer, name)
-        if self.exists(layer, name):
+        if self.registered(layer, name):
             current = self.spark.table(ident).schema
             if [(f.name, f.dataType) for f in current.fields] == [
                 (f.name, f.dataType) for f in df.schema.fields
@@ -179,10 +179,8 @@ class Warehouse:
             # A changed schema cannot be swapped in place: re-register.  The
             # catalog entry is external, so dropping it deletes no data.
             self.spark.sql(f"DROP TABLE {ident}")
-        elif self.registered(layer, name):
-            # The name belongs to a table stored elsewhere: take it over.
-            self.spark.sql(f"DROP TABLE {ident}")
-        self.spark.sql(f"CREATE TABLE {ident} USING {ENGINE} LOCATION '{_quote(path)}'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(f"CREATE TABLE {ident} ({columns}) USING {ENGINE} LOCATION '{_quote(path)}'")
 
     # Listing.
 
