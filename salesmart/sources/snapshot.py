@@ -22,12 +22,29 @@ def source_path(source_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """All rows of one extracted source table, columns and types unchanged.
 
-    The Parquet reader splits the file into parallel reads; the multiset of
+    The Parquet reader splits the files into parallel reads; the multiset of
     rows does not depend on how many.
     """
     return spark.read.parquet(source_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least the cluster's default parallelism.
+
+    An extract in one small file (one row group) is a single read task, and
+    per-row JSON writing or parsing after it would run on one core.  Such input
+    is spread round-robin over the cluster; a large input already has at least
+    as many splits as cores and is left as it is, without a shuffle.
+    Streaming input is left to its source.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_sources(
     spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES
 ) -> dict[str, DataFrame]:
