@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,14 +58,17 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _layers: set = field(default_factory=set, compare=False, repr=False)
 
     # Layers and tables.
 
     def ensure_layer(self, layer: str | None) -> str:
         layer = layer_name(layer)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quote(self.root)}/{_quote(layer)}'"
-        )
+        if layer not in self._layers:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quote(self.root)}/{_quote(layer)}'"
+            )
+            self._layers.add(layer)
         return layer
 
     def registered(self, layer: str | None, name: str) -> bool:
@@ -173,8 +176,8 @@ class Warehouse:
             if [(f.name, f.dataType) for f in current.fields] == [
                 (f.name, f.dataType) for f in df.schema.fields
             ]:
+                # Setting the location also drops cached file listings.
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{_quote(path)}'")
-                self.spark.sql(f"REFRESH TABLE {ident}")
                 return
             # A changed schema cannot be swapped in place: re-register.  The
             # catalog entry is external, so dropping it deletes no data.

@@ -19,8 +19,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
