@@ -22,6 +22,7 @@ from .operators import validation as V
 from .operators import quality as Q
 from .operators import reports as R
 from .operators import silver as S
+from .operators.lazy import LazyTables
 from .plans import refresh as P
 from .plans import history_sync as HS
 from .plans.concurrency import run_level
@@ -62,12 +63,12 @@ def bronze_view(source: DataFrame, emitted_at: datetime = EMITTED_AT,
     )
 
 
-def _bronze(spark: SparkSession, source_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {n: bronze_view(read_source(spark, source_dir, n)) for n in names}
+def _bronze(spark: SparkSession, source_dir: str, names=SOURCE_TABLES) -> LazyTables:
+    return LazyTables({n: (lambda t, n=n: bronze_view(read_source(spark, source_dir, n))) for n in names})
 
 
-def silver_in_memory(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five silver tables as lazy DataFrames over the source extracts."""
+def silver_in_memory(spark: SparkSession, source_dir: str) -> LazyTables:
+    """The five silver tables over the source extracts, each defined on first use."""
     return S.build_silver(_bronze(spark, source_dir))
 
 
@@ -111,7 +112,7 @@ def silver_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Gold.
 
-def gold_in_memory(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def gold_in_memory(spark: SparkSession, source_dir: str) -> LazyTables:
     return G.build_gold(silver_in_memory(spark, source_dir))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions import growth_pct, line_revenue, period_text, ratio, share_pct, utc_date
 from ..schemas import MONEY_SUM
+from .lazy import LazyTables
 
 
 def _lines_per_order(lines: DataFrame) -> DataFrame:
@@ -157,17 +158,9 @@ def gold_sales_by_period(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return with_previous_month(monthly_totals(orders, lines))
 
 
-def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    orders = silver["silver_orders"]
-    lines = silver["silver_order_details"]
-    products = silver["silver_products"]
-    return {
-        "gold_order_summary": gold_order_summary(orders, lines),
-        "gold_sales_by_product": gold_sales_by_product(lines, products),
-        "gold_sales_by_category": gold_sales_by_category(lines, products),
-        "gold_sales_by_customer": gold_sales_by_customer(orders, lines),
-        "gold_sales_by_period": gold_sales_by_period(orders, lines),
-    }
+def build_gold(silver) -> LazyTables:
+    """The five marts over the silver tables, built on demand."""
+    return LazyTables({name: (lambda t, n=name: GOLD_BUILDERS[n](silver)) for name in GOLD_BUILDERS})
 
 
 # Which silver tables each mart reads.

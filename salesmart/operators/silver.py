@@ -20,11 +20,14 @@ customer) at run time.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import epoch, whole_seconds, zero_money
 from ..schemas import MONEY
+from .lazy import LazyTables
 
 
 def _load_times(df: DataFrame) -> list:
@@ -120,17 +123,12 @@ def silver_order_details(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five silver tables from the five bronze tables, as one lazy plan."""
-    cats = silver_categories(bronze["tbcategories"])
-    custs = silver_customers(bronze["tbcustomers"])
-    prods = silver_products(bronze["tbproducts"], cats)
-    orders = silver_orders(bronze["tborders"], custs)
-    details = silver_order_details(bronze["tborderdetail"], prods)
-    return {
-        "silver_categories": cats,
-        "silver_customers": custs,
-        "silver_products": prods,
-        "silver_orders": orders,
-        "silver_order_details": details,
-    }
+def build_silver(bronze: Mapping[str, DataFrame]) -> LazyTables:
+    """The five silver tables over the five bronze tables, built on demand."""
+    return LazyTables({
+        "silver_categories": lambda t: silver_categories(bronze["tbcategories"]),
+        "silver_customers": lambda t: silver_customers(bronze["tbcustomers"]),
+        "silver_products": lambda t: silver_products(bronze["tbproducts"], t["silver_categories"]),
+        "silver_orders": lambda t: silver_orders(bronze["tborders"], t["silver_customers"]),
+        "silver_order_details": lambda t: silver_order_details(bronze["tborderdetail"], t["silver_products"]),
+    })

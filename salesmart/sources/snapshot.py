@@ -12,7 +12,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from ..schemas import RAW_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES, nullable
+
+# Extract tables and the schemas their files are read with.
+DECLARED = {**{n: nullable(s) for n, s in SOURCE_SCHEMAS.items()}, "raw_tborders": RAW_SCHEMA}
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -22,10 +25,15 @@ def source_path(source_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """All rows of one extracted source table, columns and types unchanged.
 
-    The Parquet reader splits the files into parallel reads; the multiset of
-    rows does not depend on how many.
+    Tables with a declared schema are read with it: no footer is opened on
+    the driver to infer it, and an extract whose types drifted fails the
+    read instead of flowing on.  Other tables are read with the schema the
+    files carry.  The Parquet reader splits the files into parallel reads;
+    the multiset of rows does not depend on how many.
     """
-    return spark.read.parquet(source_path(source_dir, name))
+    declared = DECLARED.get(name)
+    reader = spark.read.schema(declared) if declared is not None else spark.read
+    return reader.parquet(source_path(source_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
