@@ -78,17 +78,23 @@ def parsed_columns(payload: Column, schema: T.StructType) -> list[Column]:
 
 
 def normalize(
-    raw: DataFrame, schema: T.StructType, normalized_at: datetime | Column
+    raw: DataFrame, schema: T.StructType, normalized_at: datetime | Column, canonical: bool = False
 ) -> DataFrame:
-    """Bronze form of a raw table: one typed row per raw row, repeats kept."""
+    """Bronze form of a raw table: one typed row per raw row, repeats kept.
+
+    ``canonical=True`` says the payloads were written by ``to_raw`` with the
+    same schema: each is then exactly the JSON text the fingerprint would
+    serialize again, so it is hashed as it is (same value, one pass less).
+    """
     names = [f.name for f in schema.fields]
     typed = spread(raw).select(
         *parsed_columns(F.col("_payload"), schema),
         "_row_id",
         "_emitted_at",
         _ts(normalized_at).alias("_normalized_at"),
+        *([F.sha2(F.col("_payload"), 256).alias("_row_hash")] if canonical else []),
     )
-    return typed.withColumn("_row_hash", row_hash(*names))
+    return typed if canonical else typed.withColumn("_row_hash", row_hash(*names))
 
 
 def with_fingerprint(df: DataFrame, cols: list[str] | None = None, name: str = "_row_hash") -> DataFrame:

@@ -22,6 +22,9 @@ def test_raw_then_normalize_returns_the_source(spark, odd, name):
     assert raw.select("_row_id").distinct().count() == src.count()
     assert back.exceptAll(src).count() == 0
     assert src.exceptAll(back).count() == 0
+    generic = normalize(raw, SOURCE_SCHEMAS[name], T0).select("_row_id", "_row_hash")
+    canonical = normalize(raw, SOURCE_SCHEMAS[name], T0, canonical=True).select("_row_id", "_row_hash")
+    assert generic.exceptAll(canonical).count() == 0
     raw.unpersist()
 
 

@@ -68,3 +68,14 @@ def test_catch_up_matches_brute_force_and_resumes(spark, small):
     rounds = _brute_force_rounds([r.t for r in rows], batch)
     assert got == {(r.code, rounds[r.t]) for r in rows}
     assert max(r for _, r in got) > 2
+
+
+def test_nth_smallest_with_ties_and_short_input(spark):
+    day = 86_400_000_000
+    values = [5, 5, 5, day + 7, day + 7, 3 * day + 1_000_001, -day]
+    df = spark.createDataFrame([(v,) for v in values], "t long")
+    ordered = sorted(values)
+    for n in range(1, len(values) + 3):
+        expected = ordered[min(n, len(values)) - 1]
+        assert HS.nth_smallest(df, "t", n) == expected
+    assert HS.nth_smallest(df.where("t > 1000000000000"), "t", 3) is None
