@@ -7,13 +7,16 @@
 * ``monthly_revenue_stream`` - keeps distinct orders and revenue per month
   current.  Structured Streaming has no distinct-count aggregation, and a
   replayed batch must not count twice, so each batch commits its revenue per
-  (month, order) as one partition of a small partials table; the monthly
-  table is then re-aggregated from the committed partials, one row per order
-  and month, which keeps the distinct count exact across batches.
+  (month, order) as one partition of a small partials table; the months the
+  batch touched are then re-aggregated from the committed partials (one row
+  per order and month), which keeps the distinct count exact across batches,
+  and the other months are carried over unchanged.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +69,13 @@ def monthly_revenue_stream(wh: Warehouse, landing: str, orders: DataFrame, produ
         per_order = clean.groupBy("orders_code").agg(F.sum(line_revenue()).alias("_rev"))
         j = o.join(per_order, o["code"] == per_order["orders_code"], "inner")
         part = j.groupBy("year", "month", "code").agg(F.sum("_rev").cast(MONEY_SUM).alias("revenue"))
-        if commit_batch(wh, partials, batch_id, part):
-            publish_monthly(wh, partials, name)
+        commit_batch(wh, partials, batch_id, part.sortWithinPartitions("year", "month"))
+        # Republish even when the batch was committed by an earlier attempt:
+        # that attempt may have stopped before publishing.
+        batch_months = wh.read("bronze", partials).where(F.col("_batch") == F.lit(str(batch_id)))
+        months = [(r.year, r.month) for r in batch_months.select("year", "month").distinct().collect()]
+        if months:
+            publish_monthly(wh, partials, name, months)
 
     lines = read_lines_stream(wh.spark, landing, files_per_batch)
     run_to_end(lambda: lines.writeStream.foreachBatch(process)
@@ -79,12 +87,28 @@ def monthly_revenue_stream(wh: Warehouse, landing: str, orders: DataFrame, produ
     return wh.read("gold", name)
 
 
-def publish_monthly(wh: Warehouse, partials: str, name: str) -> DataFrame:
+def publish_monthly(wh: Warehouse, partials: str, name: str,
+                    months: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Re-aggregate the given months (all when None) from committed partials.
+
+    Other months are carried over from the published table.  Partials are
+    sorted by month within their files, so the month filter skips row groups.
+    """
     p = wh.read("bronze", partials)
+    wanted = None
+    if months is not None:
+        # Plain equalities, so the filter reaches the Parquet scan.
+        wanted = reduce(lambda a, b: a | b, [
+            (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m)) for y, m in sorted(set(months))
+        ])
+        p = p.where(wanted)
     g = p.groupBy("year", "month").agg(
         F.count_distinct("code").cast("bigint").alias("total_orders"),
         F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
     )
     monthly = g.select("year", "month", period_text("year", "month").alias("period"),
                        "total_orders", "total_revenue")
+    if wanted is not None and wh.exists("gold", name):
+        kept = wh.read("gold", name).where(~wanted)
+        monthly = kept.unionByName(monthly)
     return wh.materialize(monthly, "gold", name, sort_by=["year", "month"])
