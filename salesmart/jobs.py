@@ -384,6 +384,11 @@ def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     return RC.line_value_reconciliation(s["silver_orders"], s["silver_order_details"])
 
 
+def line_value_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_in_memory(spark, source_dir)
+    return RC.line_value_by_product(s["silver_order_details"], s["silver_products"])
+
+
 def mart_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "mart_revenue_reconciliation")
     silver = _stored_silver(spark, source_dir, wh)

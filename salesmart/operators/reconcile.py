@@ -49,3 +49,30 @@ def mart_revenue_reconciliation(marts: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def line_value_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sold product: recorded line values against revenue at list price.
+
+    The lines of gold_sales_by_product (known products, lines of unknown
+    orders included): ``recorded_total`` = exact sum of ``line_total``,
+    ``list_total`` = exact sum of quantity times the current list price,
+    ``difference`` = list minus recorded.  A large difference marks a product
+    whose price change restates its history in the marts.  Lines are summed
+    per product before the join, so the hot product costs one partial row
+    per task.
+    """
+    per_product = lines.groupBy("product_code").agg(
+        F.sum("line_total").alias("_recorded"),
+        F.sum(line_revenue()).alias("_list"),
+    )
+    p = products.select(F.col("code"))
+    j = per_product.join(p, per_product["product_code"] == p["code"], "inner")
+    g = j.groupBy("product_code").agg(
+        F.sum("_recorded").cast(MONEY_SUM).alias("recorded_total"),
+        F.sum("_list").cast(MONEY_SUM).alias("list_total"),
+    )
+    return g.select(
+        "product_code", "recorded_total", "list_total",
+        (F.col("list_total") - F.col("recorded_total")).cast(MONEY_SUM).alias("difference"),
+    )

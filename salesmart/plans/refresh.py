@@ -49,7 +49,7 @@ SILVER_LEVELS = (
     ("silver_order_details",),
 )
 
-_SILVER_BUILDERS: dict[str, Callable[[Callable[[str, str], DataFrame]], DataFrame]] = {
+SILVER_BUILDERS: dict[str, Callable[[Callable[[str, str], DataFrame]], DataFrame]] = {
     "silver_categories": lambda r: S.silver_categories(r(BRONZE, "tbcategories")),
     "silver_customers": lambda r: S.silver_customers(r(BRONZE, "tbcustomers")),
     "silver_products": lambda r: S.silver_products(r(BRONZE, "tbproducts"), r(SILVER, "silver_categories")),
@@ -93,7 +93,7 @@ def refresh_silver(wh: Warehouse, *, resume: bool = False, tables: list[str] | N
     wanted = set(tables or SILVER_ORDER)
     for level in SILVER_LEVELS:
         run_level([
-            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], _SILVER_BUILDERS[n], resume))
+            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], resume))
             for name in level if name in wanted
         ])
     return wh.table_stats(SILVER, tables) if tables else wh.table_stats(SILVER, SILVER_ORDER)
@@ -126,7 +126,7 @@ def refresh_mart(wh: Warehouse, mart: str) -> DataFrame:
     silver = _silver_closure({t for _, t in GOLD_INPUTS[mart]})
     for level in SILVER_LEVELS:
         run_level([
-            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], _SILVER_BUILDERS[n], False))
+            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], False))
             for name in level if name in silver
         ])
     _build(wh, GOLD, mart, GOLD_INPUTS[mart], _gold_builder(mart), False)
