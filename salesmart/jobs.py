@@ -272,7 +272,7 @@ def build_and_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fully re-land the sources, rebuild silver and gold, run all checks."""
     wh = run_warehouse(spark, "daily_refresh")
-    SY.full_refresh_sync(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT).collect()
+    SY.land_sources(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT)
     try:
         return P.run_pipeline(wh)
     except Q.ChecksFailed as failed:
