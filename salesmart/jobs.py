@@ -31,7 +31,7 @@ from .plans.quarantine import quarantine_orders
 from .plans.layers import Warehouse
 from .plans import sync as SY
 from .plans.workspace import run_warehouse
-from .schemas import SORT_KEYS, SOURCE_TABLES
+from .schemas import BUCKET_KEYS, SORT_KEYS, SOURCE_TABLES
 from .sources.envelope import normalize_orders, parsed_orders, to_raw, with_fingerprint, with_parsed_orders
 from .sources.extract import extract_since, to_micros
 from .sources.snapshot import read_source, read_sources
@@ -73,7 +73,7 @@ def silver_in_memory(spark: SparkSession, source_dir: str) -> LazyTables:
 
 
 def _publish(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
-    return wh.materialize(df, layer, name, sort_by=SORT_KEYS[name])
+    return wh.materialize(df, layer, name, sort_by=SORT_KEYS[name], bucket_by=BUCKET_KEYS.get(name, ()))
 
 
 def _landed(spark: SparkSession, source_dir: str, label: str, names=SOURCE_TABLES) -> Warehouse:

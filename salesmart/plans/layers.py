@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 ENGINE = "parquet"
 INPUTS_PROPERTY = "salesmart.inputs"
 SORT_PROPERTY = "salesmart.sort_by"
+BUCKET_PROPERTY = "salesmart.buckets"
 DEFAULT_LAYER = "silver"
 
 
@@ -43,6 +44,13 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _bucket_text(bucketing) -> str:
+    if bucketing is None:
+        return ""
+    n, keys, sort_by = bucketing
+    return f"{n}:{','.join(keys)}:{','.join(sort_by)}"
+
+
 def _plain(path: str) -> str:
     """A location without a local-file scheme or trailing slash, for comparing."""
     for prefix in ("file://", "file:"):
@@ -58,6 +66,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    # Bucket count of bucketed tables; the session's shuffle partitions when None.
+    buckets: int | None = None
     _layers: set = field(default_factory=set, compare=False, repr=False)
 
     # Layers and tables.
@@ -142,6 +152,7 @@ class Warehouse:
         sort_by: Sequence[str] = (),
         inputs: Iterable[tuple[str, str]] | None = None,
         cluster: bool = False,
+        bucket_by: Sequence[str] = (),
     ) -> DataFrame:
         """Store ``df`` as ``layer.name``, replacing any older version whole.
 
@@ -150,40 +161,78 @@ class Warehouse:
         of each row group are tight.  ``cluster=True`` range partitions on the
         keys first, so that files also cover disjoint key ranges; that costs a
         sampling pass and a full shuffle, worth it only for tables that are
-        read with selective key filters.  Returns the stored table, read back.
+        read with selective key filters.
+
+        With ``bucket_by``, the table is stored hash-bucketed on those keys (one
+        file per bucket, sorted within by ``sort_by``).  Tables bucketed on
+        their join key with the same bucket count join and aggregate on it
+        without any shuffle; the shuffle is paid once, here, instead of by
+        every reader.  Returns the stored table, read back.
         """
         layer = self.ensure_layer(layer)
         signature = self.inputs_signature(inputs) if inputs is not None else None
         path = self.new_version_path(layer, name)
-        out = df
-        if sort_by:
-            keys = [F.col(k) for k in sort_by]
-            out = df.repartitionByRange(*keys) if cluster else df
-            out = out.sortWithinPartitions(*keys)
-        out.write.mode("errorifexists").parquet(path)
-        self._point_to(layer, name, path, df)
-        props = {SORT_PROPERTY: ",".join(sort_by)}
+        bucketing = None
+        if bucket_by:
+            n = self.bucket_count()
+            bucketing = (n, tuple(bucket_by), tuple(sort_by))
+            self._write_bucketed(df, layer, name, path, bucketing)
+        else:
+            out = df
+            if sort_by:
+                keys = [F.col(k) for k in sort_by]
+                out = df.repartitionByRange(*keys) if cluster else df
+                out = out.sortWithinPartitions(*keys)
+            out.write.mode("errorifexists").parquet(path)
+        self._point_to(layer, name, path, df, bucketing)
+        props = {SORT_PROPERTY: ",".join(sort_by), BUCKET_PROPERTY: _bucket_text(bucketing)}
         if signature is not None:
             props[INPUTS_PROPERTY] = signature
         settings = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {_ident(layer, name)} SET TBLPROPERTIES ({settings})")
         return self.spark.table(_ident(layer, name))
 
-    def _point_to(self, layer: str, name: str, path: str, df: DataFrame) -> None:
+    def bucket_count(self) -> int:
+        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _write_bucketed(self, df: DataFrame, layer: str, name: str, path: str, bucketing) -> None:
+        """Write bucket files through a staging catalog entry, then drop the entry.
+
+        The entry is external (it has a path), so dropping it keeps the files.
+        """
+        n, keys, sort_by = bucketing
+        staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+        writer = (df.repartition(n, *[F.col(k) for k in keys]).write.format(ENGINE)
+                  .option("path", path).bucketBy(n, *keys))
+        if sort_by:
+            writer = writer.sortBy(*sort_by)
+        writer.saveAsTable(_ident(layer, staging))
+        self.spark.sql(f"DROP TABLE {_ident(layer, staging)}")
+
+    def _point_to(self, layer: str, name: str, path: str, df: DataFrame, bucketing=None) -> None:
         ident = _ident(layer, name)
         if self.registered(layer, name):
             current = self.spark.table(ident).schema
-            if [(f.name, f.dataType) for f in current.fields] == [
+            same_schema = [(f.name, f.dataType) for f in current.fields] == [
                 (f.name, f.dataType) for f in df.schema.fields
-            ]:
+            ]
+            same_layout = self.properties(layer, name).get(BUCKET_PROPERTY, "") == _bucket_text(bucketing)
+            if same_schema and same_layout:
                 # Setting the location also drops cached file listings.
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{_quote(path)}'")
                 return
-            # A changed schema cannot be swapped in place: re-register.  The
-            # catalog entry is external, so dropping it deletes no data.
+            # A changed schema or layout cannot be swapped in place:
+            # re-register.  The entry is external, so dropping it deletes no data.
             self.spark.sql(f"DROP TABLE {ident}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        self.spark.sql(f"CREATE TABLE {ident} ({columns}) USING {ENGINE} LOCATION '{_quote(path)}'")
+        clustered = ""
+        if bucketing is not None:
+            n, keys, sort_by = bucketing
+            clustered = f" CLUSTERED BY ({', '.join(f'`{k}`' for k in keys)})"
+            if sort_by:
+                clustered += f" SORTED BY ({', '.join(f'`{k}`' for k in sort_by)})"
+            clustered += f" INTO {n} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {ident} ({columns}) USING {ENGINE}{clustered} LOCATION '{_quote(path)}'")
 
     # Listing.
 

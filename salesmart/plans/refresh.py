@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..operators import gold as G
 from ..operators import silver as S
 from ..operators.quality import GOLD_CHECKS, SILVER_CHECKS, ChecksFailed, run_checks
-from ..schemas import SORT_KEYS
+from ..schemas import BUCKET_KEYS, SORT_KEYS
 from .concurrency import run_level
 from .layers import Warehouse
 
@@ -84,7 +84,8 @@ def _build(wh: Warehouse, layer: str, name: str, inputs, builder, resume: bool)
     if resume and wh.is_fresh(layer, name, inputs):
         return False
     df = builder(wh.read)
-    wh.materialize(df, layer, name, sort_by=SORT_KEYS[name], inputs=inputs)
+    wh.materialize(df, layer, name, sort_by=SORT_KEYS[name], inputs=inputs,
+                   bucket_by=BUCKET_KEYS.get(name, ()))
     return True
 
 

@@ -121,6 +121,13 @@ SORT_KEYS: dict[str, tuple[str, ...]] = {
     "gold_sales_by_period": ("year", "month"),
 }
 
+# Stored tables bucketed on their join key: orders and their lines share the
+# order code, so per-order aggregation and the order join need no shuffle.
+BUCKET_KEYS: dict[str, tuple[str, ...]] = {
+    "silver_orders": ("code",),
+    "silver_order_details": ("orders_code",),
+}
+
 CHECK_REPORT = _struct(
     ("table_name", _S), ("column_name", _S), ("check_name", _S), ("failures", _L),
     ("should_warn", _B), ("should_error", _B),

@@ -31,3 +31,24 @@ def test_line_scan_reads_only_needed_columns(spark, small):
 def test_silver_filters_reach_the_scan(spark, small):
     plan = _plan(jobs.silver_in_memory(spark, small)["silver_order_details"])
     assert "PushedFilters: [IsNotNull(orders), IsNotNull(product)]" in plan
+
+
+def test_order_mart_over_bucketed_silver_needs_no_shuffle(spark, small):
+    from salesmart.operators import gold as G
+    from salesmart.plans import refresh as P
+    from salesmart.plans import sync as SY
+    from salesmart.plans.workspace import run_warehouse
+    from salesmart.sources import read_sources
+
+    wh = run_warehouse(spark, "test-bucketed")
+    SY.land_sources(wh, read_sources(spark, small), jobs.EMITTED_AT, jobs.NORMALIZED_AT)
+    P.refresh_silver(wh)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = G.gold_order_summary(wh.read("silver", "silver_orders"), wh.read("silver", "silver_order_details"))
+        plan = _plan(mart)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
