@@ -123,6 +123,10 @@ class Warehouse:
         layer = layer_name(layer)
         if not self.exists(layer, name):
             return {}
+        return self._entry_properties(layer, name)
+
+    def _entry_properties(self, layer: str, name: str) -> dict[str, str]:
+        """Properties of the catalog entry, whoever stored the table."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {_ident(layer, name)}").collect()
         return {r["key"]: r["value"] for r in rows}
 
@@ -216,7 +220,7 @@ class Warehouse:
             same_schema = [(f.name, f.dataType) for f in current.fields] == [
                 (f.name, f.dataType) for f in df.schema.fields
             ]
-            same_layout = self.properties(layer, name).get(BUCKET_PROPERTY, "") == _bucket_text(bucketing)
+            same_layout = self._entry_properties(layer, name).get(BUCKET_PROPERTY, "") == _bucket_text(bucketing)
             if same_schema and same_layout:
                 # Setting the location also drops cached file listings.
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{_quote(path)}'")

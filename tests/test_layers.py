@@ -60,3 +60,13 @@ def test_table_stats_in_name_order(spark):
     wh.materialize(spark.range(3), "statlayer", "a")
     got = [(r.name, r.engine, r.total_rows) for r in wh.table_stats("statlayer").collect()]
     assert got == [("a", "parquet", 3), ("b", "parquet", 2)]
+
+
+def test_layout_change_between_warehouses_reregisters(spark):
+    first = run_warehouse(spark, "test-layout-a")
+    first.materialize(spark.range(20).withColumnRenamed("id", "k"), "layouts", "t", sort_by=["k"], bucket_by=["k"])
+    second = run_warehouse(spark, "test-layout-b")
+    plain = second.materialize(spark.range(5).withColumnRenamed("id", "k"), "layouts", "t", sort_by=["k"])
+    assert sorted(r.k for r in plain.collect()) == [0, 1, 2, 3, 4]
+    again = first.materialize(spark.range(7).withColumnRenamed("id", "k"), "layouts", "t", sort_by=["k"], bucket_by=["k"])
+    assert again.count() == 7
