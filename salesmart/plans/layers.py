@@ -23,6 +23,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..schemas import TABLE_STATS
+
 ENGINE = "parquet"
 INPUTS_PROPERTY = "salesmart.inputs"
 SORT_PROPERTY = "salesmart.sort_by"
@@ -261,7 +263,7 @@ class Warehouse:
             for n in names
         ]
         if not parts:
-            return self.spark.createDataFrame([], "name string, engine string, total_rows bigint")
+            return self.spark.createDataFrame([], TABLE_STATS)
         stats = parts[0]
         for p in parts[1:]:
             stats = stats.unionByName(p)

@@ -26,3 +26,13 @@ def test_gold_schema(spark, small, name):
 def test_check_report_schema(spark, small):
     report = Q.quality_silver(jobs.silver_in_memory(spark, small))
     assert _shape(report.schema) == _shape(CHECK_REPORT)
+
+
+def test_normalized_bronze_is_source_plus_load_metadata(spark, small):
+    from salesmart.schemas import BRONZE_META, SOURCE_SCHEMAS
+    from salesmart.sources import normalize, read_source, to_raw
+
+    for name, schema in SOURCE_SCHEMAS.items():
+        raw = to_raw(read_source(spark, small, name), jobs.EMITTED_AT)
+        got = normalize(raw, schema, jobs.NORMALIZED_AT).schema
+        assert _shape(got) == _shape(schema) + _shape(BRONZE_META)
