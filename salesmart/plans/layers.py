@@ -198,6 +198,16 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {_ident(layer, name)} SET TBLPROPERTIES ({settings})")
         return self.spark.table(_ident(layer, name))
 
+    def register(self, layer: str | None, name: str, path: str) -> DataFrame:
+        """Make the Parquet folder at ``path`` the table ``layer.name``.
+
+        Used for folders other writers maintain, such as a streaming file
+        sink; its commit log is honoured by every read of the table.
+        """
+        layer = self.ensure_layer(layer)
+        self._point_to(layer, name, path, self.spark.read.parquet(path))
+        return self.spark.table(_ident(layer, name))
+
     def bucket_count(self) -> int:
         return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 

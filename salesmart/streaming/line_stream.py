@@ -41,10 +41,14 @@ def _as_bronze(lines: DataFrame) -> DataFrame:
 
 
 def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
-                        name: str = "silver_order_details_stream",
+                        name: str = "silver_order_details",
                         files_per_batch: int | None = None) -> DataFrame:
-    """Append cleaned, enriched lines; returns the output read back."""
-    out = f"{wh.root}/silver/{name}"
+    """Append cleaned, enriched lines to ``silver.<name>``; returns the table.
+
+    The table is the file sink's folder: reads go through the sink's commit
+    log, so a batch interrupted mid-write is never visible.
+    """
+    out = f"{wh.root}/silver/{name}_stream"
     lines = _as_bronze(read_lines_stream(wh.spark, landing, files_per_batch))
     enriched = silver_order_details(lines, products)
     run_to_end(lambda: enriched.writeStream.format("parquet")
@@ -52,7 +56,7 @@ def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
                .option("checkpointLocation", checkpoint_path(wh, name))
                .trigger(availableNow=True)
                .start())
-    return wh.spark.read.parquet(out)
+    return wh.register("silver", name, out)
 
 
 def monthly_revenue_stream(wh: Warehouse, landing: str, orders: DataFrame, products: DataFrame,
