@@ -45,14 +45,14 @@ def checkpoint_path(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/_streams/{name}"
 
 
-def normalize_stream(wh: Warehouse, landing: str, name: str = "tborders_stream",
+def normalize_stream(wh: Warehouse, landing: str, name: str = "tborders",
                      files_per_batch: int | None = None) -> DataFrame:
-    """Normalize arriving raw records into an append-only bronze folder.
+    """Normalize arriving raw records, appending to the bronze table ``name``.
 
-    ``_normalized_at`` is the time the record's batch ran.  Returns the
-    output read back through the sink's commit log.
+    ``_normalized_at`` is the time the record's batch ran.  The table is the
+    file sink's folder, read through the sink's commit log.
     """
-    out = f"{wh.root}/bronze/{name}"
+    out = f"{wh.root}/bronze/{name}_stream"
     raw = read_raw_stream(wh.spark, landing, files_per_batch)
     norm = normalize_orders(raw, F.current_timestamp())
     run_to_end(lambda: norm.writeStream.format("parquet")
@@ -60,7 +60,7 @@ def normalize_stream(wh: Warehouse, landing: str, name: str = "tborders_stream",
                .option("checkpointLocation", checkpoint_path(wh, name))
                .trigger(availableNow=True)
                .start())
-    return wh.spark.read.parquet(out)
+    return wh.register("bronze", name, out)
 
 
 def dedup_stream(wh: Warehouse, landing: str, name: str = "raw_tborders_unique",
