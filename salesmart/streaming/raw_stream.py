@@ -75,12 +75,16 @@ def dedup_stream(wh: Warehouse, landing: str, name: str = "raw_tborders_unique",
         if span["lo"] is None:
             commit_batch(wh, name, batch_id, fresh)
             return
+        # The window holds every possible earlier delivery: a redelivery is
+        # identical to the first, emission time included.
         window = F.expr(f"INTERVAL {REDELIVERY_WINDOW}")
         seen = wh.spark.table(ident).where(
             (F.col("_emitted_at") >= F.lit(span["lo"]) - window)
             & (F.col("_emitted_at") <= F.lit(span["hi"]) + window)
         ).select("_row_id")
-        commit_batch(wh, name, batch_id, fresh.join(seen, "_row_id", "left_anti"))
+        new = fresh.join(seen, "_row_id", "left_anti")
+        # Files sorted by emission time: later window lookups skip row groups.
+        commit_batch(wh, name, batch_id, new.sortWithinPartitions("_emitted_at"))
 
     raw = read_raw_stream(wh.spark, landing, files_per_batch)
     run_to_end(lambda: raw.writeStream.foreachBatch(process)
