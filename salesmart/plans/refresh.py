@@ -26,7 +26,7 @@ from ..operators import gold as G
 from ..operators import silver as S
 from ..operators.quality import GOLD_CHECKS, SILVER_CHECKS, ChecksFailed, run_checks
 from ..schemas import BUCKET_KEYS, SORT_KEYS
-from .concurrency import run_level
+from .concurrency import run_graph, run_level
 from .layers import Warehouse
 
 BRONZE = "bronze"
@@ -42,12 +42,6 @@ SILVER_INPUTS: dict[str, tuple[tuple[str, str], ...]] = {
     "silver_order_details": ((BRONZE, "tborderdetail"), (SILVER, "silver_products")),
 }
 SILVER_ORDER = tuple(SILVER_INPUTS)
-# Silver tables that only read earlier levels, so each level can run at once.
-SILVER_LEVELS = (
-    ("silver_categories", "silver_customers"),
-    ("silver_products", "silver_orders"),
-    ("silver_order_details",),
-)
 
 SILVER_BUILDERS: dict[str, Callable[[Callable[[str, str], DataFrame]], DataFrame]] = {
     "silver_categories": lambda r: S.silver_categories(r(BRONZE, "tbcategories")),
@@ -89,14 +83,22 @@ def _build(wh: Warehouse, layer: str, name: str, inputs, builder, resume: bool)
     return True
 
 
+def _silver_deps(names) -> dict[str, list[str]]:
+    return {n: [t for layer, t in SILVER_INPUTS[n] if layer == SILVER] for n in names}
+
+
+def _build_silver(wh: Warehouse, names, resume: bool) -> None:
+    """Build the given silver tables, each as soon as its silver inputs are stored."""
+    names = [n for n in SILVER_ORDER if n in set(names)]
+    run_graph(
+        {n: (lambda n=n: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], resume)) for n in names},
+        _silver_deps(names),
+    )
+
+
 def refresh_silver(wh: Warehouse, *, resume: bool = False, tables: list[str] | None = None) -> DataFrame:
     """Rebuild silver from stored bronze; returns the silver table stats."""
-    wanted = set(tables or SILVER_ORDER)
-    for level in SILVER_LEVELS:
-        run_level([
-            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], resume))
-            for name in level if name in wanted
-        ])
+    _build_silver(wh, tables or SILVER_ORDER, resume)
     return wh.table_stats(SILVER, tables) if tables else wh.table_stats(SILVER, SILVER_ORDER)
 
 
@@ -125,11 +127,7 @@ def refresh_mart(wh: Warehouse, mart: str) -> DataFrame:
     if mart not in GOLD_INPUTS:
         raise LookupError(f"unknown mart {mart!r}")
     silver = _silver_closure({t for _, t in GOLD_INPUTS[mart]})
-    for level in SILVER_LEVELS:
-        run_level([
-            (lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], False))
-            for name in level if name in silver
-        ])
+    _build_silver(wh, silver, False)
     _build(wh, GOLD, mart, GOLD_INPUTS[mart], _gold_builder(mart), False)
     parts = [wh.table_stats(SILVER, silver), wh.table_stats(GOLD, [mart])]
     return parts[0].unionByName(parts[1]).orderBy("name")
