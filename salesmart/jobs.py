@@ -187,9 +187,9 @@ def preview_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def entry_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sources -> bronze -> silver -> gold_sales_by_period -> monthly trend."""
-    wh = _landed(spark, source_dir, "entry_monthly_trend")
-    P.refresh_silver(wh)
-    P.refresh_gold(wh, tables=["gold_sales_by_period"])
+    wh = run_warehouse(spark, "entry_monthly_trend")
+    P.land_and_build(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT,
+                     marts=("gold_sales_by_period",))
     return R.report_monthly_trend(wh.read("gold", "gold_sales_by_period"))
 
 
@@ -256,7 +256,8 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, source_dir: str, mart: str = "gold_sales_by_product") -> DataFrame:
-    wh = _landed(spark, source_dir, "mart_refresh")
+    """Land the sources one mart needs, then rebuild it and its silver tables."""
+    wh = _landed(spark, source_dir, "mart_refresh", P.mart_sources(mart))
     return P.refresh_mart(wh, mart)
 
 

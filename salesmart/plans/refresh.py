@@ -119,6 +119,12 @@ def refresh_gold(wh: Warehouse, *, resume: bool = False, tables: list[str] | Non
     return wh.table_stats(GOLD, tables) if tables else wh.table_stats(GOLD, GOLD_ORDER)
 
 
+def mart_sources(mart: str) -> list[str]:
+    """The bronze tables a mart needs, through the silver tables it reads."""
+    silver = _silver_closure({t for _, t in GOLD_INPUTS[mart]})
+    return sorted({t for n in silver for layer, t in SILVER_INPUTS[n] if layer == BRONZE})
+
+
 def refresh_mart(wh: Warehouse, mart: str) -> DataFrame:
     """Rebuild one mart and the silver tables it depends on, nothing else.
 
@@ -133,6 +139,34 @@ def refresh_mart(wh: Warehouse, mart: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).orderBy("name")
 
 
+def land_and_build(
+    wh: Warehouse,
+    sources: dict[str, DataFrame],
+    emitted_at,
+    normalized_at,
+    marts: tuple[str, ...] = (),
+) -> None:
+    """Land the sources, build silver and the given marts as one task graph.
+
+    Each table starts as soon as the tables it reads are stored: silver
+    categories can be built while the order lines are still landing, and a
+    mart starts when its own silver inputs are ready.
+    """
+    from .sync import land_source
+
+    tasks, deps = {}, {}
+    for name, df in sources.items():
+        tasks[f"bronze.{name}"] = (lambda n=name, d=df: land_source(wh, n, d, emitted_at, normalized_at))
+    for name in SILVER_ORDER:
+        tasks[f"silver.{name}"] = (
+            lambda n=name: _build(wh, SILVER, n, SILVER_INPUTS[n], SILVER_BUILDERS[n], False))
+        deps[f"silver.{name}"] = [f"{layer}.{t}" for layer, t in SILVER_INPUTS[name]]
+    for name in marts:
+        tasks[f"gold.{name}"] = (lambda n=name: _build(wh, GOLD, n, GOLD_INPUTS[n], _gold_builder(n), False))
+        deps[f"gold.{name}"] = [f"{layer}.{t}" for layer, t in GOLD_INPUTS[name]]
+    run_graph(tasks, deps)
+
+
 def check_layers(wh: Warehouse) -> DataFrame:
     """All 48 checks over the stored silver and gold tables, as one report."""
     silver = {t: wh.read(SILVER, t) for t in SILVER_ORDER}
