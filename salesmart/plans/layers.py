@@ -194,6 +194,10 @@ class Warehouse:
         props = {SORT_PROPERTY: ",".join(sort_by), BUCKET_PROPERTY: _bucket_text(bucketing)}
         if signature is not None:
             props[INPUTS_PROPERTY] = signature
+        else:
+            # A version built without recorded inputs must not inherit the
+            # previous version's: a resumed build would take it for fresh.
+            self.spark.sql(f"ALTER TABLE {_ident(layer, name)} UNSET TBLPROPERTIES IF EXISTS ('{INPUTS_PROPERTY}')")
         settings = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {_ident(layer, name)} SET TBLPROPERTIES ({settings})")
         return self.spark.table(_ident(layer, name))

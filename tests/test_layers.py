@@ -70,3 +70,13 @@ def test_layout_change_between_warehouses_reregisters(spark):
     assert sorted(r.k for r in plain.collect()) == [0, 1, 2, 3, 4]
     again = first.materialize(spark.range(7).withColumnRenamed("id", "k"), "layouts", "t", sort_by=["k"], bucket_by=["k"])
     assert again.count() == 7
+
+
+def test_write_without_inputs_is_never_fresh(spark):
+    wh = run_warehouse(spark, "test-fresh")
+    wh.materialize(spark.range(3), "freshlayer", "src")
+    inputs = [("freshlayer", "src")]
+    wh.materialize(spark.range(2), "freshlayer", "t", inputs=inputs)
+    assert wh.is_fresh("freshlayer", "t", inputs)
+    wh.materialize(spark.range(5), "freshlayer", "t")
+    assert not wh.is_fresh("freshlayer", "t", inputs)
