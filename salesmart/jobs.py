@@ -378,6 +378,12 @@ def orders_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.materialize(merged, "bronze", "orders_current", sort_by=["code"])
 
 
+def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, revenue and growth per category description."""
+    s = silver_in_memory(spark, source_dir)
+    return G.category_monthly_trend(s["silver_orders"], s["silver_order_details"], s["silver_products"])
+
+
 # Reconciliation, validation and estimates.
 
 def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -179,3 +179,30 @@ GOLD_BUILDERS = {
     "gold_sales_by_customer": lambda s: gold_sales_by_customer(s["silver_orders"], s["silver_order_details"]),
     "gold_sales_by_period": lambda s: gold_sales_by_period(s["silver_orders"], s["silver_order_details"]),
 }
+
+
+def category_monthly_trend(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category description and UTC month: distinct orders, revenue, growth.
+
+    Lines count when both their order and their product are known (the inner
+    joins of the period and product marts).  The previous month is the
+    category's preceding month with rows; a previous revenue of 0 counts as
+    none.  The window is partitioned by category, so each window partition
+    holds one category's months only.
+    """
+    per = lines.groupBy("orders_code", "product_code").agg(F.sum(line_revenue()).alias("_rev"))
+    o = orders.select(F.col("code"), "order_date")
+    p = products.select(F.col("code").alias("_p_code"), "category_description")
+    j = per.join(o, per["orders_code"] == o["code"], "inner").join(p, per["product_code"] == p["_p_code"], "inner")
+    day = utc_date("order_date")
+    g = j.groupBy("category_description", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count_distinct("code").cast("bigint").alias("total_orders"),
+        F.sum("_rev").cast(MONEY_SUM).alias("total_revenue"),
+    )
+    prev = F.lag("total_revenue").over(Window.partitionBy("category_description").orderBy("year", "month"))
+    w = g.withColumn("prev_month_revenue", F.nullif(prev, F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM))
+    return w.select(
+        "category_description", "year", "month", period_text("year", "month").alias("period"),
+        "total_orders", "total_revenue", "prev_month_revenue",
+        growth_pct("total_revenue", "prev_month_revenue").alias("mom_growth_pct"),
+    )
