@@ -40,8 +40,10 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
              .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)))
              .withColumn("key", line_key("col")).where(F.char_length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "version", "pos"))
+    # Stored first: a range shuffle reads its input twice, and hashing the texts is the costly part.
     ordered = scratch.store(
-        lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "version", "pos"), "keys")
+        scratch.store(lines, "hashes").repartitionByRange("h1", "h2", "doc_id")
+        .sortWithinPartitions("h1", "h2", "doc_id", "version", "pos"), "keys")
     # Equal (hash, document) rows lie side by side: the first of each stands for the document.
     firsts = ordered.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
     shared = scratch.store(
