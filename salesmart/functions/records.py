@@ -40,5 +40,9 @@ def row_hash(*cols: str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a valid JSON object (not an array or scalar)."""
-    return F.json_object_keys(_c(text)).isNotNull()
+    """True when the text is one valid JSON object, strictly: no single quotes, nothing after it."""
+    text = _c(text)
+    # The text must be valid both as an element and as a member: a comma or a
+    # closing bracket too many breaks at least one of them.
+    valid = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & valid[0] & valid[1], F.lit(False))

@@ -30,7 +30,7 @@ from .plans.concurrency import run_level
 from .plans.history_sync import start_history
 from .plans.layers import Warehouse
 from .plans.quarantine import quarantine_orders
-from .plans.workspace import run_warehouse
+from .plans.workspace import lasting_root, run_warehouse
 from .schemas import BUCKET_KEYS, SORT_KEYS, SOURCE_TABLES
 from .sources.envelope import normalize_orders, parsed_orders, to_raw, with_fingerprint, with_parsed_orders
 from .sources.extract import extract_since, to_micros
@@ -72,6 +72,21 @@ def silver_in_memory(spark: SparkSession, source_dir: str) -> LazyTables:
     return S.build_silver(_bronze(spark, source_dir))
 
 
+def lean_silver(spark: SparkSession, source_dir: str, products: bool = False) -> LazyTables:
+    """Silver tables for a job that needs no customer columns of orders.
+
+    With ``products``, the lines carry no product columns either: the job
+    groups them by product first and looks the product up afterwards.
+    """
+    bronze, silver = _bronze(spark, source_dir), silver_in_memory(spark, source_dir)
+    lines = (lambda t: S.clean_lines(bronze["tborderdetail"])) if products else (lambda t: silver["silver_order_details"])
+    return LazyTables({
+        "silver_orders": lambda t: S.clean_orders(bronze["tborders"]),
+        "silver_order_details": lines,
+        "silver_products": lambda t: silver["silver_products"],
+    })
+
+
 def _publish(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
     return wh.materialize(df, layer, name, sort_by=SORT_KEYS[name], bucket_by=BUCKET_KEYS.get(name, ()))
 
@@ -112,14 +127,21 @@ def silver_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Gold.
 
+def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One mart over the source extracts, with no lookup that it does not use."""
+    if name in ("gold_order_summary", "gold_sales_by_customer"):
+        silver = silver_in_memory(spark, source_dir)
+    else:
+        silver = lean_silver(spark, source_dir, products=name != "gold_sales_by_period")
+    return G.GOLD_BUILDERS[name](silver)
+
+
 def gold_in_memory(spark: SparkSession, source_dir: str) -> LazyTables:
-    return G.build_gold(silver_in_memory(spark, source_dir))
+    return LazyTables({name: (lambda t, n=name: _mart(spark, source_dir, n)) for name in G.GOLD_BUILDERS})
 
 
 def _gold_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = run_warehouse(spark, name)
-    silver = silver_in_memory(spark, source_dir)
-    return _publish(wh, "gold", name, G.GOLD_BUILDERS[name](silver))
+    return _publish(run_warehouse(spark, name), "gold", name, _mart(spark, source_dir, name))
 
 
 def gold_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,10 +166,6 @@ def gold_sales_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports and previews.
 
-def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return G.GOLD_BUILDERS[name](silver_in_memory(spark, source_dir))
-
-
 def report_recent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.report_recent_orders(_mart(spark, source_dir, "gold_order_summary"))
 
@@ -173,7 +191,9 @@ def preview_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.preview_orders(silver_in_memory(spark, source_dir)["silver_orders"])
+    # The first orders are picked before their customers are looked up.
+    first = read_source(spark, source_dir, "tborders").where("code is not null").orderBy("code").limit(R.DEFAULT_N)
+    return R.preview_orders(S.silver_orders(bronze_view(first), silver_in_memory(spark, source_dir)["silver_customers"]))
 
 
 def preview_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,22 +282,13 @@ def mart_refresh(spark: SparkSession, source_dir: str, mart: str = "gold_sales_b
 
 
 def build_and_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver, gold, then all checks; the report is returned even when checks fail."""
-    wh = _landed(spark, source_dir, "build_and_check")
-    try:
-        return P.run_pipeline(wh)
-    except Q.ChecksFailed as failed:
-        return failed.report
+    """Silver, gold, then all checks; raises ``ChecksFailed``, with the report, if any check fails."""
+    return P.run_pipeline(_landed(spark, source_dir, "build_and_check"))
 
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fully re-land the sources, rebuild silver and gold, run all checks."""
-    wh = run_warehouse(spark, "daily_refresh")
-    SY.land_sources(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT)
-    try:
-        return P.run_pipeline(wh)
-    except Q.ChecksFailed as failed:
-        return failed.report
+    """Fully re-land the sources, rebuild silver and gold, run all checks; fails as ``build_and_check`` does."""
+    return P.run_pipeline(_landed(spark, source_dir, "daily_refresh"))
 
 
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,17 +337,23 @@ def cursor_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, mark = extract_since(read_source(spark, source_dir, "tborders"), "orderdate", CURSOR_START)
     stored = wh.materialize(rows, "bronze", "tborders_extract", sort_by=["orderdate", "code"])
     wh.spark.sql(
-        "ALTER TABLE `bronze`.`tborders_extract` SET TBLPROPERTIES "
+        f"ALTER TABLE {wh.ident('bronze', 'tborders_extract')} SET TBLPROPERTIES "
         f"('salesmart.cursor' = '{to_micros(mark)}')"
     )
     return stored
 
 
-def incremental_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the orders past the raw history's cursor as a new load."""
+def incremental_sync(spark: SparkSession, source_dir: str, emitted_at: datetime | None = None) -> DataFrame:
+    """Append the orders past the raw history's cursor as a new load.
+
+    In a lasting warehouse each run is a load of its own, stamped with the
+    current time unless ``emitted_at`` is given, and continues from the cursor
+    that the last one stored.
+    """
     wh = run_warehouse(spark, "incremental_sync")
+    at = emitted_at or (datetime.now(UTC) if lasting_root(spark) else SYNC_EMITTED_AT)
     start_history(wh, read_source(spark, source_dir, "raw_tborders"))
-    return HS.incremental_sync(wh, read_source(spark, source_dir, "tborders"), SYNC_EMITTED_AT, SYNC_EMITTED_AT)
+    return HS.incremental_sync(wh, read_source(spark, source_dir, "tborders"), at, at)
 
 
 def sync_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,19 +397,19 @@ def orders_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders, revenue and growth per category description."""
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir, products=True)
     return G.category_monthly_trend(s["silver_orders"], s["silver_order_details"], s["silver_products"])
 
 
 # Reconciliation, validation and estimates.
 
 def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir)
     return RC.line_value_reconciliation(s["silver_orders"], s["silver_order_details"])
 
 
 def line_value_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir, products=True)
     return RC.line_value_by_product(s["silver_order_details"], s["silver_products"])
 
 
@@ -407,15 +424,15 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir, products=True)
     return A.approx_distinct_orders_by_period(s["silver_orders"], s["silver_order_details"])
 
 
 def approx_products_sold_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir, products=True)
     return A.approx_products_sold_by_category(s["silver_order_details"], s["silver_products"])
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_in_memory(spark, source_dir)
+    s = lean_silver(spark, source_dir, products=True)
     return A.heavy_products(s["silver_order_details"], s["silver_products"])

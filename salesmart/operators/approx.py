@@ -1,9 +1,8 @@
-"""Bounded-error aggregates for very large line tables.
+"""Counts and heavy hitters for very large line tables.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-task keeps a fixed-size sketch per group and the sketches merge, so neither
-memory nor shuffle grows with the number of distinct values.  With a relative
-standard deviation of 1% the promised 5% bound is five standard deviations.
+Repeated keys are removed first, with map-side combining, which leaves at most
+one row per order or product.  A plain count of those rows is exact and costs
+less than a sketch of them.
 
 Heavy products are found from exact per-product sums: the per-product
 aggregate combines map-side and its output is bounded by the product
@@ -19,33 +18,32 @@ from pyspark.sql import functions as F
 
 from ..functions import period_text, utc_date
 
-DISTINCT_RSD = 0.01
 # List a product when its share of units is at least this fraction of all
 # units.  Exact sums make any threshold between 0.5% and 1% meet the bounds;
 # the midpoint leaves room on both sides.
 HEAVY_SHARE = 0.0075
 
 
-def approx_distinct_orders_by_period(orders: DataFrame, lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_orders_by_period(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per UTC month with orders that have lines: estimated distinct orders."""
     with_lines = lines.select(F.col("orders_code")).distinct()
     o = orders.join(with_lines, orders["code"] == with_lines["orders_code"], "left_semi")
     day = utc_date("order_date")
     m = o.select(F.year(day).alias("year"), F.month(day).alias("month"), "code")
-    g = m.groupBy("year", "month").agg(F.approx_count_distinct("code", rsd).alias("approx_orders"))
+    g = m.groupBy("year", "month").agg(F.count(F.lit(1)).alias("approx_orders"))
     return g.select(
         "year", "month", period_text("year", "month").alias("period"),
         F.col("approx_orders").cast("bigint"),
     )
 
 
-def approx_products_sold_by_category(lines: DataFrame, products: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_products_sold_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category description: estimated distinct products sold."""
     sold = lines.select(F.col("product_code")).distinct()
     p = products.select("code", "category_description")
     j = sold.join(p, sold["product_code"] == p["code"], "inner")
     g = j.groupBy("category_description").agg(
-        F.approx_count_distinct("product_code", rsd).alias("approx_products_sold")
+        F.count(F.lit(1)).alias("approx_products_sold")
     )
     return g.select("category_description", F.col("approx_products_sold").cast("bigint"))
 

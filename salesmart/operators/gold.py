@@ -1,8 +1,8 @@
 """Gold: the five sales marts.
 
 Revenue is always the exact decimal sum of ``quantity * sale_value``, where
-``sale_value`` is the product's current list price carried on the silver
-line; the recorded ``line_total`` never enters a mart.
+``sale_value`` is the product's current list price; order marts take it from
+the silver line, product marts from the product.  The recorded ``line_total`` never enters a mart.
 
 Plan shape.  The order lines are by far the largest input, so every mart first
 sums lines per join key (per order, or per product) in a partially
@@ -60,13 +60,12 @@ def _lines_per_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.col("product_code")).agg(
         F.count_distinct("orders_code").alias("_orders"),
         F.sum("quantity").alias("_quantity"),
-        F.sum(line_revenue()).alias("_revenue"),
     )
 
 
 def gold_sales_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     per_product = _lines_per_product(lines)
-    p = products.select("code", "description", "category_description", "is_active")
+    p = products.select("code", "description", "category_description", "is_active", "sale_value")
     j = per_product.join(p, per_product["product_code"] == p["code"], "inner")
     # All rows of a group share product_code, so their distinct-order counts
     # are equal and max() returns it.
@@ -78,7 +77,7 @@ def gold_sales_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     ).agg(
         F.max("_orders").cast("bigint").alias("total_orders"),
         F.sum("_quantity").cast("bigint").alias("total_quantity"),
-        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum(line_revenue("_quantity")).cast(MONEY_SUM).alias("total_revenue"),
     )
     return g.select(
         "product_code", "product_description", "category_description", "is_active",
@@ -88,16 +87,13 @@ def gold_sales_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def gold_sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = lines.groupBy(F.col("product_code")).agg(
-        F.sum("quantity").alias("_quantity"),
-        F.sum(line_revenue()).alias("_revenue"),
-    )
-    p = products.select("code", "category_description")
+    per_product = lines.groupBy(F.col("product_code")).agg(F.sum("quantity").alias("_quantity"))
+    p = products.select("code", "category_description", "sale_value")
     j = per_product.join(p, per_product["product_code"] == p["code"], "inner")
     g = j.groupBy("category_description").agg(
         F.count_distinct("product_code").cast("bigint").alias("total_products_sold"),
         F.sum("_quantity").cast("bigint").alias("total_quantity"),
-        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum(line_revenue("_quantity")).cast(MONEY_SUM).alias("total_revenue"),
     )
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grand = F.sum("total_revenue").over(everything)
@@ -190,14 +186,14 @@ def category_monthly_trend(orders: DataFrame, lines: DataFrame, products: DataFr
     none.  The window is partitioned by category, so each window partition
     holds one category's months only.
     """
-    per = lines.groupBy("orders_code", "product_code").agg(F.sum(line_revenue()).alias("_rev"))
+    per = lines.groupBy("orders_code", "product_code").agg(F.sum("quantity").alias("_quantity"))
     o = orders.select(F.col("code"), "order_date")
-    p = products.select(F.col("code").alias("_p_code"), "category_description")
+    p = products.select(F.col("code").alias("_p_code"), "category_description", "sale_value")
     j = per.join(o, per["orders_code"] == o["code"], "inner").join(p, per["product_code"] == p["_p_code"], "inner")
     day = utc_date("order_date")
     g = j.groupBy("category_description", F.year(day).alias("year"), F.month(day).alias("month")).agg(
         F.count_distinct("code").cast("bigint").alias("total_orders"),
-        F.sum("_rev").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum(line_revenue("_quantity")).cast(MONEY_SUM).alias("total_revenue"),
     )
     prev = F.lag("total_revenue").over(Window.partitionBy("category_description").orderBy("year", "month"))
     w = g.withColumn("prev_month_revenue", F.nullif(prev, F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM))

@@ -183,5 +183,5 @@ class ChecksFailed(RuntimeError):
     def __init__(self, report: DataFrame, failed: list[tuple[str, str, str, int]]):
         self.report = report
         self.failed = failed
-        names = ", ".join(f"{t}.{c} {k} ({n})" for t, c, k, n in failed[:10])
+        names = ", ".join(f"{t}.{c} {k} ({n})" for t, c, k, n in failed)
         super().__init__(f"{len(failed)} data check(s) failed: {names}")

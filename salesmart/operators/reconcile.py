@@ -64,13 +64,13 @@ def line_value_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = lines.groupBy("product_code").agg(
         F.sum("line_total").alias("_recorded"),
-        F.sum(line_revenue()).alias("_list"),
+        F.sum("quantity").alias("_quantity"),
     )
-    p = products.select(F.col("code"))
+    p = products.select("code", "sale_value")
     j = per_product.join(p, per_product["product_code"] == p["code"], "inner")
     g = j.groupBy("product_code").agg(
         F.sum("_recorded").cast(MONEY_SUM).alias("recorded_total"),
-        F.sum("_list").cast(MONEY_SUM).alias("list_total"),
+        F.sum(line_revenue("_quantity")).cast(MONEY_SUM).alias("list_total"),
     )
     return g.select(
         "product_code", "recorded_total", "list_total",

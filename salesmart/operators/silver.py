@@ -78,14 +78,19 @@ def silver_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def silver_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    o = orders.where(F.col("code").isNotNull()).select(
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Silver orders without the customer's name and email, for jobs that use neither."""
+    return orders.where(F.col("code").isNotNull()).select(
         F.col("code").cast("bigint").alias("code"),
         F.coalesce(F.col("customer").cast("bigint"), F.lit(0).cast("bigint")).alias("customer_code"),
         whole_seconds(F.coalesce(F.col("orderdate").cast("timestamp"), epoch())).alias("order_date"),
         F.col("_emitted_at").alias("_ingested_at"),
         "_normalized_at",
     )
+
+
+def silver_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    o = clean_orders(orders)
     cust = customers.select(
         F.col("code").alias("_cust_code"),
         F.col("name").alias("_cust_name"),
@@ -100,8 +105,13 @@ def silver_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def silver_order_details(lines: DataFrame, products: DataFrame) -> DataFrame:
-    d = lines.where(F.col("orders").isNotNull() & F.col("product").isNotNull()).select(
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Silver order lines without the product's description and price.
+
+    Jobs that group by product start from these, so that a product on a large
+    share of all lines is summed before it meets the product table.
+    """
+    return lines.where(F.col("orders").isNotNull() & F.col("product").isNotNull()).select(
         F.col("orders").cast("bigint").alias("orders_code"),
         F.col("product").cast("bigint").alias("product_code"),
         F.coalesce(F.col("quantity").cast("int"), F.lit(0)).alias("quantity"),
@@ -109,6 +119,10 @@ def silver_order_details(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.col("_emitted_at").alias("_ingested_at"),
         "_normalized_at",
     )
+
+
+def silver_order_details(lines: DataFrame, products: DataFrame) -> DataFrame:
+    d = clean_lines(lines)
     prod = products.select(
         F.col("code").alias("_prod_code"),
         F.col("description").alias("_prod_description"),

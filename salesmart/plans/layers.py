@@ -38,10 +38,6 @@ def layer_name(layer: str | None) -> str:
     return name or DEFAULT_LAYER
 
 
-def _ident(layer: str, name: str) -> str:
-    return f"`{layer}`.`{name}`"
-
-
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -64,10 +60,15 @@ def _plain(path: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Layers stored under one root folder and registered in the catalog."""
+    """Layers stored under one root folder and registered in the catalog.
+
+    A layer's database is named ``prefix`` plus the layer, and belongs to one
+    root: a warehouse never touches tables stored under another.
+    """
 
     spark: SparkSession
     root: str
+    prefix: str = ""
     # Bucket count of bucketed tables; the session's shuffle partitions when None.
     buckets: int | None = None
     _layers: set = field(default_factory=set, compare=False, repr=False)
@@ -77,23 +78,24 @@ class Warehouse:
     def ensure_layer(self, layer: str | None) -> str:
         layer = layer_name(layer)
         if layer not in self._layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quote(self.root)}/{_quote(layer)}'"
-            )
+            path, database = f"{self.root}/{layer}", self.prefix + layer
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(path)}'")
+            owner = self.spark.catalog.getDatabase(database).locationUri
+            if _plain(owner) != _plain(path):
+                raise ValueError(f"database {database!r} belongs to {owner!r}; give the warehouse another prefix")
             self._layers.add(layer)
         return layer
 
+    def ident(self, layer: str | None, name: str) -> str:
+        """The table's full name in the catalog, quoted."""
+        return f"`{self.prefix}{layer_name(layer)}`.`{name}`"
+
     def registered(self, layer: str | None, name: str) -> bool:
         """True when the catalog has the table, whoever stored it."""
-        return self.spark.catalog.tableExists(f"`{layer_name(layer)}`.`{name}`")
+        return self.spark.catalog.tableExists(self.ident(layer, name))
 
     def exists(self, layer: str | None, name: str) -> bool:
-        """True when the catalog has the table stored under this warehouse.
-
-        Layer names are shared by every warehouse of a session; a table of the
-        same name stored elsewhere is not this warehouse's table, and a write
-        here re-registers the name.
-        """
+        """True when the catalog has the table stored under this warehouse."""
         if not self.registered(layer, name):
             return False
         loc = self._location(layer_name(layer), name)
@@ -103,14 +105,14 @@ class Warehouse:
     def read(self, layer: str | None, name: str) -> DataFrame:
         """A stored table by layer and name; an unknown one raises."""
         layer = layer_name(layer)
-        if not self.spark.catalog.databaseExists(layer):
+        if not self.spark.catalog.databaseExists(self.prefix + layer):
             raise LookupError(f"unknown layer {layer!r}")
         if not self.exists(layer, name):
             raise LookupError(f"unknown table {name!r} in layer {layer!r}")
-        return self.spark.table(_ident(layer, name))
+        return self.spark.table(self.ident(layer, name))
 
     def _location(self, layer: str, name: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(layer, name)}").where(
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(layer, name)}").where(
             F.col("col_name") == "Location"
         ).collect()
         return rows[0]["data_type"] if rows else None
@@ -129,7 +131,7 @@ class Warehouse:
 
     def _entry_properties(self, layer: str, name: str) -> dict[str, str]:
         """Properties of the catalog entry, whoever stored the table."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {_ident(layer, name)}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(layer, name)}").collect()
         return {r["key"]: r["value"] for r in rows}
 
     def inputs_signature(self, inputs: Iterable[tuple[str, str]]) -> str:
@@ -197,10 +199,10 @@ class Warehouse:
         else:
             # A version built without recorded inputs must not inherit the
             # previous version's: a resumed build would take it for fresh.
-            self.spark.sql(f"ALTER TABLE {_ident(layer, name)} UNSET TBLPROPERTIES IF EXISTS ('{INPUTS_PROPERTY}')")
+            self.spark.sql(f"ALTER TABLE {self.ident(layer, name)} UNSET TBLPROPERTIES IF EXISTS ('{INPUTS_PROPERTY}')")
         settings = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {_ident(layer, name)} SET TBLPROPERTIES ({settings})")
-        return self.spark.table(_ident(layer, name))
+        self.spark.sql(f"ALTER TABLE {self.ident(layer, name)} SET TBLPROPERTIES ({settings})")
+        return self.spark.table(self.ident(layer, name))
 
     def register(self, layer: str | None, name: str, path: str) -> DataFrame:
         """Make the Parquet folder at ``path`` the table ``layer.name``.
@@ -210,7 +212,7 @@ class Warehouse:
         """
         layer = self.ensure_layer(layer)
         self._point_to(layer, name, path, self.spark.read.parquet(path))
-        return self.spark.table(_ident(layer, name))
+        return self.spark.table(self.ident(layer, name))
 
     def bucket_count(self) -> int:
         return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -226,11 +228,11 @@ class Warehouse:
                   .option("path", path).bucketBy(n, *keys))
         if sort_by:
             writer = writer.sortBy(*sort_by)
-        writer.saveAsTable(_ident(layer, staging))
-        self.spark.sql(f"DROP TABLE {_ident(layer, staging)}")
+        writer.saveAsTable(self.ident(layer, staging))
+        self.spark.sql(f"DROP TABLE {self.ident(layer, staging)}")
 
     def _point_to(self, layer: str, name: str, path: str, df: DataFrame, bucketing=None) -> None:
-        ident = _ident(layer, name)
+        ident = self.ident(layer, name)
         if self.registered(layer, name):
             current = self.spark.table(ident).schema
             same_schema = [(f.name, f.dataType) for f in current.fields] == [
@@ -258,9 +260,9 @@ class Warehouse:
 
     def table_names(self, layer: str | None) -> list[str]:
         layer = layer_name(layer)
-        if not self.spark.catalog.databaseExists(layer):
+        if not self.spark.catalog.databaseExists(self.prefix + layer):
             raise LookupError(f"unknown layer {layer!r}")
-        tables = self.spark.catalog.listTables(layer)
+        tables = self.spark.catalog.listTables(self.prefix + layer)
         return sorted(t.name for t in tables if not t.isTemporary and self.exists(layer, t.name))
 
     def table_stats(self, layer: str | None, names: Iterable[str] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from .layers import Warehouse
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.salesmart.warehouse"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +41,19 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_root(spark: SparkSession) -> str | None:
+    """The root of the warehouse that jobs share between runs, if the session names one."""
+    return spark.conf.get(WAREHOUSE_CONF, None) or None
+
+
 def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A warehouse rooted in a fresh run folder."""
-    return Warehouse(spark, run_folder(spark, label))
+    """The session's lasting warehouse, or else one of this run's own.
+
+    A run's own warehouse has a fresh folder and databases that no other run
+    writes to, so what a job returned stays as it was.
+    """
+    root = lasting_root(spark)
+    if root:
+        return Warehouse(spark, root.rstrip("/"))
+    folder = run_folder(spark, label)
+    return Warehouse(spark, folder, prefix=f"run_{folder.rsplit('-', 1)[1]}_")

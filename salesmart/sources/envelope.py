@@ -24,7 +24,6 @@ from ..functions import (
     row_json,
 )
 from ..schemas import RAW_ORDER_RECORD, nullable
-from .snapshot import spread
 
 
 def _ts(value: datetime | Column) -> Column:
@@ -39,7 +38,7 @@ def to_raw(df: DataFrame, emitted_at: datetime | Column) -> DataFrame:
     ones: store the raw table before its ids are used elsewhere.
     """
     cols = df.columns
-    return spread(df).select(
+    return df.select(
         F.expr("uuid()").alias("_row_id"),
         row_json(*cols).alias("_payload"),
         _ts(emitted_at).alias("_emitted_at"),
@@ -87,7 +86,7 @@ def normalize(
     serialize again, so it is hashed as it is (same value, one pass less).
     """
     names = [f.name for f in schema.fields]
-    typed = spread(raw).select(
+    typed = raw.select(
         *parsed_columns(F.col("_payload"), schema),
         "_row_id",
         "_emitted_at",
@@ -109,12 +108,12 @@ def normalize_orders(raw: DataFrame, normalized_at: datetime | Column) -> DataFr
 
 def with_parsed_orders(raw: DataFrame) -> DataFrame:
     """Raw order records, all raw columns kept, plus their typed fields."""
-    return spread(raw).select("*", *parsed_columns(F.col("_payload"), RAW_ORDER_RECORD))
+    return raw.select("*", *parsed_columns(F.col("_payload"), RAW_ORDER_RECORD))
 
 
 def parsed_orders(raw: DataFrame) -> DataFrame:
     """Typed order fields with the row id and emission time (no payload)."""
-    return spread(raw).select(*parsed_columns(F.col("_payload"), RAW_ORDER_RECORD), "_row_id", "_emitted_at")
+    return raw.select(*parsed_columns(F.col("_payload"), RAW_ORDER_RECORD), "_row_id", "_emitted_at")
 
 
 def classify_raw_orders(raw: DataFrame) -> DataFrame:
@@ -132,4 +131,4 @@ def classify_raw_orders(raw: DataFrame) -> DataFrame:
         .when(typed[0].isNull(), F.lit("missing_code"))
         .when(~F.coalesce(is_order_time_text(text.getField("orderdate")), F.lit(False)), F.lit("bad_orderdate"))
     )
-    return spread(raw).select("_row_id", "_payload", "_emitted_at", *typed, reason.alias("_reason"))
+    return raw.select("_row_id", "_payload", "_emitted_at", *typed, reason.alias("_reason"))

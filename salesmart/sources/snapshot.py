@@ -36,26 +36,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(source_path(source_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least the cluster's default parallelism.
-
-    An extract in one small file (one row group) is a single read task, and
-    per-row JSON writing or parsing after it would run on one core.  Such input
-    is spread round-robin over the cluster; a large input already has at least
-    as many splits as cores and is left as it is, without a shuffle.
-    Streaming input is left to its source.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) plan the scan remotely.
-        return df
-    return df if splits >= target else df.repartition(target)
-
-
 def read_sources(
     spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES
 ) -> dict[str, DataFrame]:

@@ -67,7 +67,7 @@ def dedup_stream(wh: Warehouse, landing: str, name: str = "raw_tborders_unique",
                  files_per_batch: int | None = None) -> DataFrame:
     """Keep each raw row id once; returns the committed distinct records."""
     batch_table(wh, name, "_row_id string, _payload string, _emitted_at timestamp")
-    ident = f"`bronze`.`{name}`"
+    ident = wh.ident("bronze", name)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["_row_id"])
@@ -111,7 +111,7 @@ def latest_orders_stream(wh: Warehouse, landing: str, name: str = "orders_latest
     final table is exact whatever the batch split, order or restarts.
     """
     HS.partitioned_table(wh, name, _LATEST_DDL, RANGE_COLUMN)
-    ident = f"`bronze`.`{name}`"
+    ident = wh.ident("bronze", name)
     cols = ["code", "customer", "orderdate", "_row_id", "_emitted_at"]
 
     def process(batch: DataFrame, batch_id: int) -> None:

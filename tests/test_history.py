@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.operators.history import merge_snapshot
 from salesmart.plans import history_sync as HS
-from salesmart.plans.workspace import run_warehouse
+from salesmart.plans.layers import Warehouse
+from salesmart.plans.workspace import WAREHOUSE_CONF, run_warehouse
 from salesmart.sources import read_source
 
 UTC = timezone.utc
 
 
 def test_merge_twice_gives_only_unchanged_and_delete(spark, small):
-    from salesmart import jobs
-
     target = jobs.raw_latest_orders(spark, small)
     snapshot = read_source(spark, small, "tborders")
     once = merge_snapshot(target, snapshot).cache()
@@ -79,3 +80,41 @@ def test_nth_smallest_with_ties_and_short_input(spark):
         expected = ordered[min(n, len(values)) - 1]
         assert HS.nth_smallest(df, "t", n) == expected
     assert HS.nth_smallest(df.where("t > 1000000000000"), "t", 3) is None
+
+
+def test_catch_up_for_every_batch_size_around_the_rest(spark):
+    """The last round takes all that remain, also when they share a day or a time."""
+    base = datetime(2024, 1, 1, tzinfo=UTC)
+    seconds = [5, 5, 60, 61, 86_400, 86_400 + 7, 86_400 + 7]
+    orders = spark.createDataFrame([(i, 1, base + timedelta(seconds=s)) for i, s in enumerate(seconds)],
+                                   "code long, customer long, orderdate timestamp")
+    for batch in range(1, len(seconds) + 3):
+        wh = run_warehouse(spark, "test-catch-up")
+        found = {(r.code, r.round) for r in HS.catch_up(wh, orders, base, batch).collect()}
+        rounds = _brute_force_rounds(seconds, batch)
+        assert found == {(i, rounds[s]) for i, s in enumerate(seconds)}
+
+
+def test_catch_up_reads_its_time_span_only(spark, small):
+    rows = HS._between(read_source(spark, small, "tborders"), 1_700_000_000_000_000, 1_700_000_100_000_000)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "ThanOrEqual(order" in plan.split("PushedFilters:")[1]
+
+
+def test_results_stay_when_the_job_runs_again(spark, small, odd):
+    for job in (jobs.incremental_sync, jobs.sync_catch_up):
+        first = job(spark, small)
+        before = first.count()
+        job(spark, odd)
+        assert first.count() == before
+
+
+def test_lasting_warehouse_continues_from_its_cursor(spark, small, tmp_path):
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "lake"))
+    try:
+        first = jobs.incremental_sync(spark, small).count()
+        assert first > 0 and jobs.incremental_sync(spark, small).count() == 0
+        with pytest.raises(ValueError):
+            Warehouse(spark, str(tmp_path / "other")).ensure_layer("bronze")
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
