@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import approx as A
+from .operators import behaviour as B
 from .operators import gold as G
 from .operators import history as H
 from .operators import quality as Q
@@ -291,6 +292,11 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.run_pipeline(_landed(spark, source_dir, "daily_refresh"))
 
 
+def mart_refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sources, then rebuild all marts and each silver table that they need once."""
+    return P.refresh_marts(_landed(spark, source_dir, "mart_refresh_all_marts"), G.GOLD_BUILDERS)
+
+
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _landed(spark, source_dir, "layer_table_stats")
     P.refresh_silver(wh)
@@ -371,6 +377,10 @@ def raw_latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.latest_per_code(_parsed_raw_orders(spark, source_dir))
 
 
+def order_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.version_history(_parsed_raw_orders(spark, source_dir))
+
+
 def fingerprint_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.dedup_records(_parsed_raw_orders(spark, source_dir))
 
@@ -401,6 +411,18 @@ def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.category_monthly_trend(s["silver_orders"], s["silver_order_details"], s["silver_products"])
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = silver_in_memory(spark, source_dir)
+    lines = S.clean_lines(_bronze(spark, source_dir)["tborderdetail"])
+    return B.customer_cohort_retention(silver["silver_orders"], lines)
+
+
+def revenue_at_sale_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = lean_silver(spark, source_dir, products=True)
+    prices = read_source(spark, source_dir, "tbproductprices")
+    return B.revenue_at_sale_price(s["silver_orders"], s["silver_order_details"], s["silver_products"], prices)
+
+
 # Reconciliation, validation and estimates.
 
 def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ partial row per task instead of sorting the whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import is_json_object, utc_date
@@ -32,6 +32,23 @@ def latest_per_code(orders: DataFrame) -> DataFrame:
     return g.select("code", "_v.customer", "_v.orderdate", "_v._emitted_at")
 
 
+def version_history(orders: DataFrame) -> DataFrame:
+    """Every version an order has had, and when it held.
+
+    A record starts a version if its customer or order time differs from the
+    code's record before it, NULL matching NULL.  Records delivered twice count
+    once.  A window holds one order's records.
+    """
+    records = orders.where("code is not null").dropDuplicates(["_row_id"])
+    in_order = Window.partitionBy("code").orderBy("_emitted_at", "_row_id")
+    value = F.struct("customer", "orderdate")
+    starts = records.withColumn("_before", F.lag(value).over(in_order)).where(~value.eqNullSafe(F.col("_before")))
+    return starts.select(
+        "code", F.row_number().over(in_order).alias("version"), "customer", "orderdate",
+        F.col("_emitted_at").alias("valid_from"), F.lead("_emitted_at").over(in_order).alias("valid_to"),
+    ).withColumn("is_current", F.row_number().over(Window.partitionBy("code").orderBy(F.desc("version"))) == 1)
+
+
 def dedup_records(orders: DataFrame) -> DataFrame:
     """One row per distinct (code, customer, orderdate), NULL matching NULL.
 

@@ -17,7 +17,7 @@ an uninterrupted one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,6 +139,21 @@ def refresh_mart(wh: Warehouse, mart: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).orderBy("name")
 
 
+def refresh_marts(wh: Warehouse, marts: Iterable[str]) -> DataFrame:
+    """Rebuild the named marts and, once each, the silver tables that any of them needs.
+
+    Returns stats of the rebuilt tables in name order.
+    """
+    marts = sorted(set(marts))
+    unknown = [mart for mart in marts if mart not in GOLD_INPUTS]
+    if unknown:
+        raise LookupError(f"unknown marts {unknown}")
+    silver = _silver_closure({t for mart in marts for _, t in GOLD_INPUTS[mart]})
+    _build_silver(wh, silver, False)
+    stats = refresh_gold(wh, tables=marts)
+    return wh.table_stats(SILVER, silver).unionByName(stats).orderBy("name")
+
+
 def land_and_build(
     wh: Warehouse,
     sources: dict[str, DataFrame],
@@ -174,6 +189,20 @@ def check_layers(wh: Warehouse) -> DataFrame:
     return run_checks(silver, SILVER_CHECKS).unionByName(run_checks(gold, GOLD_CHECKS))
 
 
+def check_stored(wh: Warehouse) -> DataFrame:
+    """Run all 48 checks on the tables as they are stored, changing none.
+
+    Raises ``ChecksFailed`` with the report if any check fails.
+    """
+    report = check_layers(wh)
+    rows = report.collect()
+    report = wh.spark.createDataFrame(rows, report.schema)
+    failed = [(r["table_name"], r["column_name"], r["check_name"], r["failures"]) for r in rows if r["failures"]]
+    if failed:
+        raise ChecksFailed(report, failed)
+    return report
+
+
 def run_pipeline(wh: Warehouse, *, resume: bool = False) -> DataFrame:
     """Build silver, then gold, then run every check on the stored tables.
 

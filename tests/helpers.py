@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("tbcategories", "tbcustomers", "tbproducts", "tborders", "tborderdetail", "raw_tborders")
+SOURCE_TABLES = ("tbcategories", "tbcustomers", "tbproducts", "tborders", "tborderdetail", "raw_tborders", "tbproductprices")
 
 
 def norm(v):
