@@ -3,8 +3,8 @@
 A stream of documents keeps, for every text digest ever seen, the largest
 document id, where that document lies, and the number of copies.  The state is
 held in RocksDB and never expires, so a later run over the same checkpoint
-folder only reads new files.  A digest that was seen more than once is only a
-hit: its documents are then compared byte for byte.
+folder only reads new files.  Documents under one digest are then compared
+byte for byte.
 """
 
 from __future__ import annotations
@@ -78,18 +78,24 @@ def exact_duplicates(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id"
 
     Rows with equal texts form a group, and the one with the largest id stays;
     rows that repeat that id as well all stay.  ``digests`` is the state that
-    :func:`update_digests` returned for these documents.  Texts under a digest
-    that occurs once are not compared.
+    :func:`update_digests` returned for these documents.
+
+    Texts are compared in a grouping that each task begins on its own rows, so
+    of a text with any number of copies only one a task is shuffled.  Where all
+    texts under a digest are equal, its rows then take their group from the
+    state, and no text travels with them.
     """
-    hits = digests.where("copies > 1").select("digest", F.lit(True).alias("hit"))
+    scratch = Scratch(docs.sparkSession, "exact-duplicates")
+    state = scratch.store(digests.select("digest", "keep_id", F.col("copies").alias("group_size")), "state")
     rows = documents(docs, id_col, text_col).withColumn("digest", digest("text"))
-    marked = rows.join(hits, "digest", "left")
-    single = marked.where("hit is null").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
-    seen = marked.where("hit")
-    groups = seen.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    compared = seen.join(groups, ["digest", "text"]).select("doc_id", "keep_id", "group_size", "digest")
-    return single.unionByName(compared).select(
+    texts = rows.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Digests of different texts: none, unless SHA-256 fails.
+    mixed = scratch.store(texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "mixed")
+    grouped = rows.select("doc_id", "digest").join(state, "digest").join(mixed, "digest", "left_anti")
+    if not mixed.isEmpty():
+        apart = texts.join(mixed, "digest", "left_semi")
+        grouped = grouped.unionByName(rows.join(apart, ["digest", "text"]).drop("text"))
+    return grouped.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 

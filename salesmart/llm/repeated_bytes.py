@@ -8,7 +8,9 @@ one piece, which keeps the shuffle well below the size of the text:
 1. Pieces are compared by hash.  All but the first of equal pieces repeat.
 2. Different pieces with one anchor may still share some strings.  Their bytes
    are gathered by anchor, their suffixes sorted column by column, and equal
-   strings found as neighbours with a long common prefix.
+   strings found as neighbours with a long common prefix.  An anchor with very
+   many different pieces, such as the edge of a passage that a third of all
+   documents quote, is split by string instead, so no task holds all of it.
 3. Each document drops the bytes that repeated strings cover.
 """
 
@@ -30,6 +32,7 @@ _GRAM = 32  # bytes of an anchor; a power of two
 _LONGEST = 128  # strings of a piece at most
 _BUFFER = 1 << 18
 _TOGETHER = 2000  # pieces whose suffixes are sorted together
+_CROWD = 4096  # different pieces of one anchor that one task may have to hold
 
 _random = np.random.default_rng(1)
 _BYTE = _random.integers(0, 2 ** 63, 256, np.uint64)
@@ -190,11 +193,32 @@ def _gather(batches):
     for batch in batches:
         for doc_id, text, pieces in zip(batch["doc_id"].to_pylist(), batch["text"], batch["pieces"]):
             data, table = text.as_buffer(), pieces.values
-            anchor, start, end = (table.field(name) for name in ("anchor", "start", "end"))
+            anchor, start, end, crowded = (table.field(name) for name in ("anchor", "start", "end", "crowded"))
             content = [data[a:b + LENGTH - 1].to_pybytes() for a, b in zip(start.to_pylist(), end.to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [anchor, pa.array([doc_id] * len(start), pa.int64()), start, pa.array(content, pa.binary())],
-                names=["anchor", "doc_id", "start", "content"])
+                [anchor, pa.array([doc_id] * len(start), pa.int64()), start, pa.array(content, pa.binary()), crowded],
+                names=["anchor", "doc_id", "start", "content", "crowded"])
+
+
+def _hash_strings(batches):
+    """A 128-bit hash and the place of every string of the given pieces."""
+    for batch in batches:
+        for doc_id, start, content in zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "content"))):
+            n, view = len(content) - LENGTH + 1, memoryview(content)
+            hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(view[i:i + LENGTH]) for i in range(n)), "<i8")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[::2]), pa.array(hashes[1::2]), pa.array(np.full(n, doc_id)), pa.array(start + np.arange(n))],
+                names=["h1", "h2", "doc_id", "start"])
+
+
+def _repeats_in_crowds(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """Strings that also start earlier, found by hash: any number of pieces may share an anchor."""
+    strings = pieces.mapInArrow(_hash_strings, "h1 long, h2 long, doc_id long, start long")
+    # Stored, so that the join can split a string that very many documents hold.
+    first = scratch.store(strings.groupBy("h1", "h2").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-strings")
+    return strings.join(first, ["h1", "h2"]).where(F.struct("doc_id", "start") != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + 1).alias("end"))
 
 
 def repeated_strings(strings: list[bytes], places: np.ndarray) -> np.ndarray:
@@ -254,7 +278,7 @@ def _cover(batches):
             names=["doc_id", "n_bytes", "spans", "kept"])
 
 
-def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = _CROWD) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``spans`` and ``kept`` of every row.
 
     A byte of the UTF-8 text goes if a string of ``LENGTH`` bytes covers it
@@ -263,7 +287,9 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``spans`` lists what went (start, end), ``kept`` is the rest.  Shorter,
     empty and NULL texts stay whole, and so do rows without an id.  Rows that
     repeat both id and text are one document; ids with several texts are not
-    supported and lose the spans of all of them.
+    supported and lose the spans of all of them.  ``crowd`` is how many
+    different pieces of one anchor are sorted in one task; the result does not
+    depend on it.
     """
     scratch = Scratch(docs.sparkSession, "repeated-bytes")
     texts = documents(docs, id_col, text_col)
@@ -271,13 +297,18 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     judged = scratch.store(
         pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start").mapInArrow(_judge, _PIECE),
         "judged")
-    wanted = judged.where("anchor is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
-    contents = texts.join(wanted, "doc_id").select("doc_id", "text", "pieces").mapInArrow(
-        _gather, "anchor long, doc_id long, start long, content binary")
+    shared = judged.where("anchor is not null")
+    crowds = scratch.store(
+        shared.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded")),
+        "crowds")
+    wanted = shared.join(crowds, "anchor", "left").groupBy("doc_id").agg(F.collect_list(
+        F.struct("anchor", "start", "end", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("pieces"))
+    contents = scratch.store(texts.join(wanted, "doc_id").select("doc_id", "text", "pieces").mapInArrow(
+        _gather, "anchor long, doc_id long, start long, content binary, crowded boolean"), "contents")
+    alone = contents.where("not crowded").select("anchor", "doc_id", "start", "content")
     inner = scratch.store(
-        contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, "doc_id long, start long, end long"),
-        "inner")
+        alone.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, "doc_id long, start long, end long")
+        .unionByName(_repeats_in_crowds(contents.where("crowded"), scratch)), "inner")
     found = judged.where("anchor is null").select("doc_id", "start", "end").unionByName(inner).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("found"))
     return texts.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from salesmart.llm import exact_dedup, line_dedup, repeated_bytes
 from salesmart.llm.suffix_order import join_strings, same_prefix, sorted_suffixes
@@ -37,12 +38,13 @@ def test_state_continues_with_new_files(spark, tmp_path):
         assert [(r["keep_id"], r["copies"]) for r in seen] == list(expected.values())
 
 
-def test_equal_digests_are_compared_by_text(spark):
-    """Two texts under one digest, as if it had collided, stay apart."""
-    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
-    digests = docs.select(exact_dedup.digest("text").alias("digest")).distinct().selectExpr("digest", "2L as copies")
-    found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.exact_duplicates(docs, digests).collect()}
-    assert found == {1: (2, 2), 2: (2, 2), 3: (3, 1)}
+def test_equal_digests_are_compared_by_text(spark, monkeypatch, tmp_path):
+    """With a digest of the first letter alone, different texts collide and must stay apart."""
+    monkeypatch.setattr(exact_dedup, "digest", lambda text: F.encode(F.substring(text, 1, 1), "utf-8"))
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame([(1, "ab"), (2, "ab"), (3, "ac"), (4, "b"), (5, "b"), (6, None)], "doc_id long, text string").write.parquet(path)
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.deduplicate_files(spark, path).collect()}
+    assert found == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (5, 2), 5: (5, 2), 6: (6, 1)}
 
 
 def brute_lines(texts, min_chars=20, min_docs=3):
@@ -90,8 +92,8 @@ def brute_bytes(texts, length=100):
     return out
 
 
-def check_bytes(docs, texts):
-    found = repeated_bytes.drop_repeated_bytes(docs).collect()
+def check_bytes(docs, texts, **options):
+    found = repeated_bytes.drop_repeated_bytes(docs, **options).collect()
     got = {r["doc_id"]: (bytes(r["kept"]), [(s["start"], s["end"]) for s in r["spans"]]) for r in found}
     assert got == brute_bytes(texts) and len(found) == len(texts)
 
@@ -108,6 +110,7 @@ def test_passages_cut_at_any_place(spark):
         start = rng.randrange(len(source) - 300)
         texts.append((i, made_up_text(rng, 5) + source[start:start + rng.randint(60, 300)] + made_up_text(rng, 5)))
     check_bytes(frame(spark, texts), texts)
+    check_bytes(frame(spark, texts), texts, crowd=3)
 
 
 def test_suffix_order_and_common_prefixes():
