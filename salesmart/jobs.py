@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from .operators import approx as A
 from .operators import behaviour as B
+from .operators import customers as C
+from .operators import demand as D
 from .operators import gold as G
 from .operators import history as H
 from .operators import quality as Q
@@ -30,6 +32,7 @@ from .plans import sync as SY
 from .plans.concurrency import run_level
 from .plans.history_sync import start_history
 from .plans.layers import Warehouse
+from .plans.profile import profile_warehouse
 from .plans.quarantine import quarantine_orders
 from .plans.workspace import lasting_root, run_warehouse
 from .schemas import BUCKET_KEYS, SORT_KEYS, SOURCE_TABLES
@@ -423,6 +426,32 @@ def revenue_at_sale_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.revenue_at_sale_price(s["silver_orders"], s["silver_order_details"], s["silver_products"], prices)
 
 
+def customer_account_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.merge_accounts(read_source(spark, source_dir, "tbcustomers"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.rfm_scores(gold_sales_by_customer(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = lean_silver(spark, source_dir, products=True)
+    return D.products_bought_together(s["silver_order_details"], s["silver_products"])
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = lean_silver(spark, source_dir, products=True)
+    return D.category_demand_forecast(s["silver_orders"], s["silver_order_details"], s["silver_products"])
+
+
+def warehouse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sources, build silver and gold, then profile every column of the three layers."""
+    wh = _landed(spark, source_dir, "warehouse_profile")
+    P.refresh_silver(wh)
+    P.refresh_gold(wh)
+    return profile_warehouse(wh)
+
+
 # Reconciliation, validation and estimates.
 
 def line_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
