@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import byte_bpe, decontaminate, line_dedup, quality, simhash
 from salesmart.llm.queries import table, tokenizer_file
-from salesmart.llm.storage import Scratch
+from salesmart.plans.workspace import Scratch
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

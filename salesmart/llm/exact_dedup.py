@@ -14,7 +14,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import Scratch, documents
+from salesmart.plans.workspace import Scratch
+
+from .storage import documents
 
 _STATE = "spark.sql.streaming.stateStore."
 _ROCKSDB = {

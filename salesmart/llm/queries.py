@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans.workspace import Scratch
+
 from . import (
     byte_bpe,
     decontaminate,
@@ -19,7 +21,6 @@ from . import (
     simhash,
     token_files,
 )
-from .storage import Scratch
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,7 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import Scratch, documents
+from salesmart.plans.workspace import Scratch
+
+from .storage import documents
 from .suffix_order import join_strings, same_prefix, sorted_suffixes
 
 LENGTH = 100

@@ -15,7 +15,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import Scratch
+from salesmart.plans.workspace import Scratch
+
 
 _BLOCKS = 4096
 

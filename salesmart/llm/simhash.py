@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
-from .storage import Scratch, documents
+from salesmart.operators.components import connected_components
+from salesmart.plans.workspace import Scratch
+
+from .storage import documents
 
 BITS = 64
 _CHUNK = 1 << 16

@@ -1,29 +1,10 @@
-"""Intermediate results and the shared form in which operators see documents."""
+"""The shared form in which operators see documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.plans.workspace import run_folder
-
-
-class Scratch:
-    """A fresh folder for one run in the shared checkpoint location.
-
-    ``store`` writes a result there and reads it back.  That cuts its lineage
-    and lets a lost executor's successors read it again.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        self.path = run_folder(spark, label)
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.path}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
 
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``text`` alone, with NULL texts as empty ones."""

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from salesmart.llm import simhash
-from salesmart.llm.components import connected_components
+from salesmart.operators.components import connected_components
 
 
 def brute_fingerprint(text: str | None) -> int:
