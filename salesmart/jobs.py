@@ -300,6 +300,12 @@ def mart_refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.refresh_marts(_landed(spark, source_dir, "mart_refresh_all_marts"), G.GOLD_BUILDERS)
 
 
+def continue_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in only the orders that are new to the session's lasting warehouse, and bring every layer up to date."""
+    now = datetime.now(UTC)
+    return P.continue_build(run_warehouse(spark, "continue_build"), read_sources(spark, source_dir), now, now)
+
+
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _landed(spark, source_dir, "layer_table_stats")
     P.refresh_silver(wh)

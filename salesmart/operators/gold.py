@@ -43,8 +43,12 @@ def _orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def gold_order_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    j = _orders_with_totals(orders, lines)
-    g = j.groupBy(
+    return summarize_orders(_orders_with_totals(orders, lines))
+
+
+def summarize_orders(orders: DataFrame) -> DataFrame:
+    """The order summary of orders that carry their lines' ``_items`` and ``_revenue``."""
+    g = orders.groupBy(
         F.col("code").alias("order_code"), "order_date", "customer_name", "customer_email"
     ).agg(
         F.sum("_items").cast("bigint").alias("total_items"),

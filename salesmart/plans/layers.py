@@ -27,6 +27,7 @@ from ..schemas import TABLE_STATS
 
 ENGINE = "parquet"
 INPUTS_PROPERTY = "salesmart.inputs"
+CURSOR_PROPERTY = "salesmart.cursor"
 SORT_PROPERTY = "salesmart.sort_by"
 BUCKET_PROPERTY = "salesmart.buckets"
 DEFAULT_LAYER = "silver"
@@ -135,8 +136,14 @@ class Warehouse:
         return {r["key"]: r["value"] for r in rows}
 
     def inputs_signature(self, inputs: Iterable[tuple[str, str]]) -> str:
-        """The current locations of the given (layer, table) inputs."""
-        parts = [f"{layer_name(l)}.{n}={self.location(l, n)}" for l, n in sorted(inputs)]
+        """The current locations of the given (layer, table) inputs.
+
+        A table that grows by loads stays where it is; its cursor tells its versions apart.
+        """
+        parts = []
+        for layer, name in sorted(inputs):
+            cursor = self.properties(layer, name).get(CURSOR_PROPERTY)
+            parts.append(f"{layer_name(layer)}.{name}={self.location(layer, name)}" + (f"#{cursor}" if cursor else ""))
         return ";".join(parts)
 
     def is_fresh(self, layer: str | None, name: str, inputs: Iterable[tuple[str, str]]) -> bool:

@@ -3,6 +3,7 @@
 * ``refresh_silver``  - rebuild the five silver tables from stored bronze.
 * ``refresh_gold``    - rebuild the five marts from stored silver.
 * ``refresh_mart``    - rebuild one mart and exactly the silver tables it needs.
+* ``continue_build``  - take in new orders, then rebuild what depends on them.
 * ``run_pipeline``    - silver, then gold, then all 48 checks.
 
 Gold reads the stored silver tables rather than recomputing them: Catalyst
@@ -182,6 +183,30 @@ def land_and_build(
     run_graph(tasks, deps)
 
 
+def continue_build(
+    wh: Warehouse,
+    sources: dict[str, DataFrame],
+    emitted_at,
+    normalized_at,
+    replace: Iterable[str] = (),
+) -> DataFrame:
+    """Take in the orders that are new since the last run on this warehouse, and bring silver and gold up to date.
+
+    The first run lands every source.  Later ones land the other sources again
+    only if ``replace`` names them.  Tables whose inputs did not change are
+    kept.  Returns the gold table stats.
+    """
+    from .history_sync import land_new_orders
+    from .sync import land_sources
+
+    others = {n: df for n, df in sources.items() if n != "tborders" and (n in replace or not wh.exists(BRONZE, n))}
+    if others:
+        land_sources(wh, others, emitted_at, normalized_at)
+    land_new_orders(wh, sources["tborders"], emitted_at, normalized_at)
+    refresh_silver(wh, resume=True)
+    return refresh_gold(wh, resume=True)
+
+
 def check_layers(wh: Warehouse) -> DataFrame:
     """All 48 checks over the stored silver and gold tables, as one report."""
     silver = {t: wh.read(SILVER, t) for t in SILVER_ORDER}

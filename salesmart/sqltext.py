@@ -13,6 +13,8 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
 _FOLDERS = ("operators", "sources", "plans")
+# Jobs that return what another one does.
+_SAME = {"daily_refresh": "build_and_check", "entry_monthly_trend": "report_monthly_trend"}
 
 
 def reference_sql() -> dict[str, str]:
@@ -21,7 +23,7 @@ def reference_sql() -> dict[str, str]:
     for folder in _FOLDERS:
         for path in sorted((_PACKAGE / folder / "sql").glob("*.sql")):
             out[path.stem] = path.read_text()
-    return out
+    return out | {job: out[other] for job, other in _SAME.items()}
 
 
 def sql_for(job: str) -> str:

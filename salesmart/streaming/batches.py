@@ -11,13 +11,36 @@ checkpoint commit, and nothing is ever deleted.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import history_sync as HS
 from ..plans.layers import Warehouse
 
 BATCH_COLUMN = "_batch"
+_STATE = "spark.sql.streaming.stateStore."
+_ROCKSDB = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Every partition has a store of its own, and each would reserve megabytes for its logs.
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Streams started inside keep their state on disk instead of in memory."""
+    before = {name: spark.conf.get(name, None) for name in _ROCKSDB}
+    for name, value in _ROCKSDB.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def batch_table(wh: Warehouse, name: str, columns_ddl: str) -> None:

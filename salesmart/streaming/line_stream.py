@@ -11,6 +11,10 @@
   batch touched are then re-aggregated from the committed partials (one row
   per order and month), which keeps the distinct count exact across batches,
   and the other months are carried over unchanged.
+* ``order_summary_stream`` - keeps the order summary current while orders and
+  lines both arrive, in any order.  Keyed state holds what has arrived of each
+  order; every batch commits the new totals of the orders it changed, so a
+  replayed batch writes the same totals again.
 """
 
 from __future__ import annotations
@@ -21,15 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import line_revenue, period_text, utc_date
-from ..operators.silver import silver_order_details
+from ..operators.gold import summarize_orders
+from ..operators.silver import silver_order_details, silver_orders
+from ..plans import history_sync as HS
 from ..plans.layers import Warehouse
 from ..schemas import MONEY_SUM, SOURCE_SCHEMAS, nullable
-from .batches import batch_table, commit_batch, run_to_end
+from .batches import BATCH_COLUMN, batch_table, commit_batch, rocksdb_state, run_to_end
 from .raw_stream import checkpoint_path
 
 
-def read_lines_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(nullable(SOURCE_SCHEMAS["tborderdetail"]))
+def read_source_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                       source: str = "tborderdetail") -> DataFrame:
+    reader = spark.readStream.schema(nullable(SOURCE_SCHEMAS[source]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing)
@@ -49,7 +56,7 @@ def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
     log, so a batch interrupted mid-write is never visible.
     """
     out = f"{wh.root}/silver/{name}_stream"
-    lines = _as_bronze(read_lines_stream(wh.spark, landing, files_per_batch))
+    lines = _as_bronze(read_source_stream(wh.spark, landing, files_per_batch))
     enriched = silver_order_details(lines, products)
     run_to_end(lambda: enriched.writeStream.format("parquet")
                .option("path", out)
@@ -81,7 +88,7 @@ def monthly_revenue_stream(wh: Warehouse, landing: str, orders: DataFrame, produ
         if months:
             publish_monthly(wh, partials, name, months)
 
-    lines = read_lines_stream(wh.spark, landing, files_per_batch)
+    lines = read_source_stream(wh.spark, landing, files_per_batch)
     run_to_end(lambda: lines.writeStream.foreachBatch(process)
                .option("checkpointLocation", checkpoint_path(wh, name))
                .trigger(availableNow=True)
@@ -116,3 +123,46 @@ def publish_monthly(wh: Warehouse, partials: str, name: str,
         kept = wh.read("gold", name).where(~wanted)
         monthly = kept.unionByName(monthly)
     return wh.materialize(monthly, "gold", name, sort_by=["year", "month"])
+
+
+_TOTALS_DDL = ("code bigint, orders array<struct<order_date: timestamp, customer_name: string, customer_email: string>>, "
+               "_items bigint, _revenue decimal(38,2)")
+
+
+def order_summary_stream(wh: Warehouse, orders_landing: str, lines_landing: str, customers: DataFrame,
+                         products: DataFrame, name: str = "order_summary",
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Order summary over all orders and lines that have arrived so far.
+
+    An order appears once it and one of its lines are there.  Nothing expires,
+    so a line may come any time before or after its order.
+    """
+    totals = f"{name}_totals"
+    batch_table(wh, totals, _TOTALS_DDL)
+    orders = silver_orders(_as_bronze(read_source_stream(wh.spark, orders_landing, files_per_batch, "tborders")), customers)
+    lines = silver_order_details(_as_bronze(read_source_stream(wh.spark, lines_landing, files_per_batch)), products)
+    arrivals = orders.select("code", F.struct("order_date", "customer_name", "customer_email").alias("order")).unionByName(
+        lines.select(F.col("orders_code").alias("code"), "quantity", line_revenue().alias("revenue")),
+        allowMissingColumns=True)
+    changed = arrivals.groupBy("code").agg(
+        F.collect_list("order").alias("orders"), F.sum("quantity").alias("_items"),
+        F.sum("revenue").cast(MONEY_SUM).alias("_revenue"),
+    ).where((F.size("orders") > 0) & F.col("_items").isNotNull())
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        HS.write_partition(wh, totals, BATCH_COLUMN, str(batch_id), batch)
+
+    with rocksdb_state(wh.spark):
+        run_to_end(lambda: changed.writeStream.outputMode("update").foreachBatch(process)
+                   .option("checkpointLocation", checkpoint_path(wh, name))
+                   .trigger(availableNow=True)
+                   .start())
+    return stored_order_summary(wh, name)
+
+
+def stored_order_summary(wh: Warehouse, name: str = "order_summary") -> DataFrame:
+    """The summary as of the last committed batch: the newest totals of every order."""
+    totals = F.struct("orders", "_items", "_revenue")
+    newest = wh.read("bronze", f"{name}_totals").groupBy("code").agg(
+        F.max_by(totals, F.col(BATCH_COLUMN).cast("long")).alias("_t"))
+    return summarize_orders(newest.select("code", F.inline("_t.orders"), "_t._items", "_t._revenue"))

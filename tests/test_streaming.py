@@ -6,9 +6,11 @@ All records are made up for the test.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from salesmart.plans.workspace import run_warehouse
-from salesmart.schemas import RAW_SCHEMA
+from salesmart.schemas import RAW_SCHEMA, SOURCE_SCHEMAS, nullable
+from salesmart.streaming import line_stream as LS
 from salesmart.streaming import raw_stream as RS
 
 UTC = timezone.utc
@@ -61,3 +63,29 @@ def test_normalize_stream_is_exactly_once_across_restarts(spark):
     _land(spark, landing, [("b", _payload(2, 2, 2), _t(2))])
     out = RS.normalize_stream(wh, landing, files_per_batch=1)
     assert sorted(r._row_id for r in out.collect()) == ["a", "a", "b"]
+
+
+def test_order_summary_from_orders_and_lines_in_any_order(spark):
+    wh = run_warehouse(spark, "test-stream-summary")
+    orders, lines = f"{wh.root}/_landing/orders", f"{wh.root}/_landing/lines"
+    customers = spark.createDataFrame([(7, "Ann", "ann@example.org")], "code long, name string, email string")
+    products = spark.createDataFrame([(1, "cup", Decimal("2.50"))], "code long, description string, sale_value decimal(18,2)")
+
+    def arrive(new_orders, new_lines):
+        for rows, name, folder in ((new_orders, "tborders", orders), (new_lines, "tborderdetail", lines)):
+            spark.createDataFrame(rows, nullable(SOURCE_SCHEMAS[name])).coalesce(1).write.mode("append").parquet(folder)
+        found = LS.order_summary_stream(wh, orders, lines, customers, products)
+        return {r.order_code: (r.customer_name, r.total_items, r.total_revenue) for r in found.collect()}
+
+    def line(order, quantity, product=1):
+        values = {"orders": order, "product": product, "quantity": quantity, "salesvalue": Decimal(1)}
+        return tuple(values[f.name] for f in SOURCE_SCHEMAS["tborderdetail"].fields)
+
+    def order(code, customer):
+        values = {"code": code, "customer": customer, "orderdate": _t(10)}
+        return tuple(values[f.name] for f in SOURCE_SCHEMAS["tborders"].fields)
+
+    assert arrive([order(1, 7), order(2, None)], [line(1, 3), line(3, 1), line(None, 5)]) == {1: ("Ann", 3, Decimal("7.50"))}
+    # An order after its line, a repeated line, and one of an unknown product.
+    assert arrive([order(3, 8)], [line(1, 3), line(3, 2, product=9)]) == {
+        1: ("Ann", 6, Decimal("15.00")), 3: ("", 3, Decimal("2.50"))}
