@@ -113,7 +113,7 @@ def _leaks(block: _Items, rare: list, text: str, least: float) -> list[tuple[int
             start, end = max(0, position - offset - slack), min(len(ids), position - offset + size + slack)
             known = regions[number]
             if known and start <= known[-1][1]:
-                known[-1][1] = max(end, known[-1][1])
+                known[-1] = [min(start, known[-1][0]), max(end, known[-1][1])]
             else:
                 known.append([start, end])
     found = []

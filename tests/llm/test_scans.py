@@ -90,6 +90,17 @@ def test_benchmark_in_blocks_and_leaked_everywhere(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i % 2) for i in range(60)}
 
 
+def test_copy_whose_only_seed_also_begins_the_item(spark):
+    """The words around a seed are searched for every place that it has in the item."""
+    rng = random.Random(8)
+    phrase, middle = made_up_text(rng, 4), made_up_text(rng, 60).split()
+    item = " ".join([phrase, *middle, phrase])
+    middle[3::4] = ["changed"] * len(middle[3::4])
+    copy = " ".join([made_up_text(rng, 80), *middle, phrase, made_up_text(rng, 80)])
+    found = decontaminate.find_leaks(frame(spark, [(1, copy)]), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 7)]
+
+
 def brute_alignment(item, region):
     score = np.zeros((len(item) + 1, len(region) + 1), int)
     for i, a in enumerate(item, 1):
