@@ -9,37 +9,14 @@ byte for byte.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.workspace import Scratch
+from salesmart.streaming.batches import rocksdb_state
 
 from .storage import documents
 
-_STATE = "spark.sql.streaming.stateStore."
-_ROCKSDB = {
-    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Every partition has a store of its own, and each would reserve megabytes for its logs.
-    f"{_STATE}rocksdb.allowFAllocate": "false",
-}
-
-
-@contextmanager
-def _rocksdb_state(spark: SparkSession):
-    before = {name: spark.conf.get(name, None) for name in _ROCKSDB}
-    for name, value in _ROCKSDB.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
 
 def digest(text) -> F.Column:
     return F.unhex(F.sha2(text, 256))
@@ -65,7 +42,7 @@ def update_digests(stream: DataFrame, folder: str, locator: F.Column | None = No
     def write_changes(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
 
-    with _rocksdb_state(spark):
+    with rocksdb_state(spark):
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).foreachBatch(write_changes).start().awaitTermination())
     schema = "digest binary, keep_id long, locator string, copies long, batch long"
