@@ -10,8 +10,9 @@ from helpers import rows
 from salesmart import jobs
 from salesmart.plans import history_sync as HS
 from salesmart.plans.refresh import continue_build
+from salesmart.plans.sync import land_sources
 from salesmart.plans.workspace import run_warehouse
-from salesmart.sources.snapshot import read_sources
+from salesmart.sources.snapshot import read_source, read_sources
 
 NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
@@ -42,3 +43,16 @@ def test_later_runs_add_only_new_orders(spark, small):
     place = wh.location("gold", "gold_sales_by_period")
     run(orders)
     assert wh.location("gold", "gold_sales_by_period") == place
+
+
+def test_loads_take_the_place_of_orders_landed_whole(spark, small):
+    wh, sources = run_warehouse(spark, "test-landed-whole"), read_sources(spark, small)
+    n = sources["tborders"].count()
+    for _ in range(2):
+        land_sources(wh, {"tborders": sources["tborders"]}, NOW, NOW)
+        assert "_load" not in wh.read("bronze", "tborders").columns
+        HS.land_new_orders(wh, sources["tborders"], NOW, NOW)
+        assert wh.read("bronze", "tborders").count() == wh.read("bronze", "raw_tborders").count() == n
+    land_sources(wh, {"tborders": sources["tborders"]}, NOW, NOW)
+    raw = read_source(spark, small, "raw_tborders")
+    assert HS.start_history(wh, raw).count() == raw.count()
