@@ -1,9 +1,10 @@
 """Copies of benchmark items in documents, exact, edited or paraphrased.
 
-Short word sequences of an item that are rare in the corpus are its seeds.
-Where a document holds a seed, the surrounding words are aligned with the item
-by Smith-Waterman, which scores the best local match with replaced, missing
-and added words.
+The short word sequences of an item are its seeds.  Where a document holds a
+seed, the surrounding words are aligned with the item by Smith-Waterman, which
+scores the best local match with replaced, missing and added words.  Only
+where a bound on that score is too low is the alignment left out, so what is
+found in a document does not depend on the others.
 """
 
 from __future__ import annotations
@@ -89,27 +90,25 @@ class _Items:
         return ids, known[hit], seed[hit]
 
 
-def _rare(block: _Items, counts: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Of each seed, the items in which it is rare: at most four times as frequent as the item's median sequence.
+def highest_score(item: np.ndarray, region: np.ndarray) -> float:
+    """A bound that no alignment exceeds, from the words that both sides hold in any order.
 
-    Comparing within an item keeps the seeds of one that leaked everywhere.
+    A word of the region gains a match at most, and costs an edit if the item lacks it.
     """
-    of_item = defaultdict(list)
-    for seed, places in enumerate(block.places):
-        for number, _ in places:
-            of_item[number].append(counts[seed])
-    limit = {number: 4 * max(1, np.median(c)) for number, c in of_item.items()}
-    return [[(number, at) for number, at in places if counts[seed] <= limit[number]]
-            for seed, places in enumerate(block.places)]
+    equal = region[:, None] == item
+    total = np.concatenate([[0], np.cumsum(np.where(equal.any(axis=1), _MATCH, -_EDIT))])
+    gained = min((total - np.minimum.accumulate(total)).max(), _MATCH * equal.any(axis=0).sum())
+    return gained / (_MATCH * max(1, len(item)))
 
 
-def _leaks(block: _Items, rare: list, text: str, least: float) -> list[tuple[int, float, int, int]]:
+def _leaks(block: _Items, text: str, least: float) -> list[tuple[int, float, int, int]]:
     ids, at, seeds = block.read(text)
     regions: dict[int, list[list[int]]] = defaultdict(list)
     for position, seed in zip(at.tolist(), seeds.tolist()):
-        for number, offset in rare[seed]:
+        for number, offset in block.places[seed]:
             size = len(block.items[number][1])
-            slack = 4 + size // 4
+            # With more added words than this, even a full copy scores too little.
+            slack = 1 + int(_MATCH * size * max(0, 1 - least) / _EDIT)
             start, end = max(0, position - offset - slack), min(len(ids), position - offset + size + slack)
             known = regions[number]
             if known and start <= known[-1][1]:
@@ -121,6 +120,9 @@ def _leaks(block: _Items, rare: list, text: str, least: float) -> list[tuple[int
         item_id, words = block.items[number]
         # A short run of common words is no copy, however short the item.
         enough = max(least, min(8, len(words)) / max(1, len(words)))
+        parts = [(a, b) for a, b in parts if highest_score(words, ids[a:b]) >= enough]
+        if not parts:
+            continue
         score, first, last, offset = max((*align(words, ids[a:b]), a) for a, b in parts)
         if score >= enough:
             found.append((item_id, score, offset + first, offset + last))
@@ -133,13 +135,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, seed_w
 
     ``benchmark`` has ``item_id`` and ``text``.  ``score`` is the alignment
     score as a share of a full copy, at least ``least``; the words are counted
-    from 0 and say where the best copy lies.  Items of fewer than
-    ``seed_words`` words, empty and NULL texts match nothing.
+    from 0 and say where the best copy lies.  A copy has ``seed_words``
+    successive words of the item at least.  Items with fewer words, empty and
+    NULL texts match nothing.
 
     The benchmark is searched for in blocks of about ``block_items`` items, so
-    what a task holds does not grow with it.  For each block, one pass counts
-    in how many documents each word sequence occurs, and one finds the copies.
-    No document is shuffled.
+    what a task holds does not grow with it.  Each block takes one pass over the
+    documents, and none of them is shuffled.
     """
     texts = documents(docs, id_col, text_col)
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
@@ -156,23 +158,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, seed_w
 def _search(texts: DataFrame, block: _Items, least: float, schema: str) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
-    def count(batches):
-        total = np.zeros(len(shared.value.seeds), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(shared.value.read(text.as_py())[2])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counts = np.zeros(len(block.seeds), np.int64)
-    for row in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        counts[row["seed"]] = row["n"]
-    rare = texts.sparkSession.sparkContext.broadcast(_rare(block, counts))
-
     def search(batches):
         for batch in batches:
             found = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-                     for leak in _leaks(shared.value, rare.value, text.as_py(), least)]
+                     for leak in _leaks(shared.value, text.as_py(), least)]
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))),
                                                  names=["doc_id", "item_id", "score", "first_word", "end_word"])

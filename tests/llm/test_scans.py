@@ -101,6 +101,20 @@ def test_copy_whose_only_seed_also_begins_the_item(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 7)]
 
 
+@pytest.mark.parametrize("copies", [1, 5, 60])
+def test_edited_and_partial_copies_in_many_documents(spark, copies):
+    """A copy is found however many documents hold the same one."""
+    rng = random.Random(11)
+    edited, partial, padded = (made_up_text(rng, n).split() for n in (30, 20, 30))
+    items = list(enumerate(" ".join(words) for words in (edited, partial, padded)))
+    edited[3::6] = ["changed"] * len(edited[3::6])
+    found_in = [edited, partial[:11], padded[:15] + ["added"] * 25 + padded[15:]]
+    texts = [(3 * i + j, " ".join([made_up_text(rng, 40), *words, made_up_text(rng, 40)]))
+             for i in range(copies) for j, words in enumerate(found_in)]
+    found = decontaminate.find_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i % 3) for i in range(3 * copies)]
+
+
 def brute_alignment(item, region):
     score = np.zeros((len(item) + 1, len(region) + 1), int)
     for i, a in enumerate(item, 1):
@@ -116,6 +130,7 @@ def test_alignment_score():
         score, start, end = decontaminate.align(item, region)
         assert score == pytest.approx(brute_alignment(item, region))
         assert score == pytest.approx(brute_alignment(item, region[start:end]))
+        assert decontaminate.highest_score(item, region) >= score
 
 
 def test_quality_on_held_out_rows(spark):
