@@ -301,9 +301,14 @@ def mart_refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def continue_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Take in only the orders that are new to the session's lasting warehouse, and bring every layer up to date."""
-    now = datetime.now(UTC)
-    return P.continue_build(run_warehouse(spark, "continue_build"), read_sources(spark, source_dir), now, now)
+    """Take in only the orders that are new to the session's lasting warehouse, and bring every layer up to date.
+
+    The other sources are landed whole each time: new orders come with new
+    lines, and these may name new products and customers.
+    """
+    now, sources = datetime.now(UTC), read_sources(spark, source_dir)
+    others = [name for name in sources if name != "tborders"]
+    return P.continue_build(run_warehouse(spark, "continue_build"), sources, now, now, replace=others)
 
 
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:

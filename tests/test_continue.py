@@ -45,6 +45,23 @@ def test_later_runs_add_only_new_orders(spark, small):
     assert wh.location("gold", "gold_sales_by_period") == place
 
 
+def test_job_lands_the_lines_of_new_orders(spark, small, tmp_path, monkeypatch):
+    """Each extract holds what its source had by then: the first one lacks the lines of later orders."""
+    sources = read_sources(spark, small)
+    early = sources["tborders"].where(F.col("orderdate") <= F.lit(datetime(2026, 6, 30, tzinfo=timezone.utc)))
+    lines = sources["tborderdetail"].join(early.select(F.col("code").alias("orders")), "orders", "left_semi")
+    for name, table in {**sources, "tborders": early, "tborderdetail": lines.select(sources["tborderdetail"].columns)}.items():
+        table.write.parquet(f"{tmp_path}/early/{name}.parquet")
+    wh, extracts = run_warehouse(spark, "test-continue-job"), [f"{tmp_path}/early", small]
+    stored = []
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "run_warehouse", lambda *_: wh)
+        for extract in extracts:
+            jobs.continue_build(spark, extract)
+            stored.append(rows(wh.read("gold", "gold_sales_by_period")))
+    assert stored == [rows(jobs.gold_sales_by_period(spark, extract)) for extract in extracts]
+
+
 def test_loads_take_the_place_of_orders_landed_whole(spark, small):
     wh, sources = run_warehouse(spark, "test-landed-whole"), read_sources(spark, small)
     n = sources["tborders"].count()
