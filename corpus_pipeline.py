@@ -16,16 +16,22 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that many of them share."""
-    kept = line_dedup.drop_shared_lines(docs).select("row.*")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """All documents, without the lines that many of them share; ``holds_last`` marks those that keep such a line."""
+    kept = line_dedup.drop_shared_lines(docs).select("row.*", "holds_last")
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns, "holds_last")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the largest id of each group of near-duplicates.
+
+    Others stay only if ``holds_last`` says that they have the last copy of a
+    line, which would be lost with them.  Shared lines stay in the largest id
+    too, so this is rare.
+    """
     groups = simhash.near_duplicates(docs, radius=3, shingle_words=3)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = groups.groupBy("component_id").agg(F.max("doc_id").alias("kept_id")).select("kept_id")
+    kept = kept.unionByName(docs.where("holds_last or doc_id is null").select(F.col("doc_id").alias("kept_id")))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").drop("holds_last")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

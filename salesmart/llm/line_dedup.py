@@ -27,12 +27,13 @@ def line_key(line) -> F.Column:
 
 def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document that loses lines: ``doc_id``, ``version``, ``n_dropped``, ``bitmaps``.
+    """One row for each document with shared lines: ``doc_id``, ``version``, ``n_dropped``, ``bitmaps``, ``holds_last``.
 
     ``bitmaps`` holds (bucket, bits): bit ``i % 32768`` of bucket ``i / 32768 + 1``
-    is set if line ``i`` goes.  Trailing zero bytes are cut off, and documents
-    that keep every line have no row.  ``version`` tells apart rows that share
-    an id but not a text.  Rows without an id are not compared.
+    is set if line ``i`` goes.  Trailing zero bytes are cut off.  ``holds_last``
+    says whether the document keeps a line that all others lose.  ``version``
+    tells apart rows that share an id but not a text.  Rows without an id are
+    not compared.
 
     Keys are hashed to 128 bits and range-partitioned by (hash, document), so a
     line that a third of all documents hold is spread over many partitions.
@@ -51,14 +52,17 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     shared = scratch.store(
         firsts.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keep_id"))
         .where(F.col("docs") >= min_docs).select("h1", "h2", "keep_id"), "shared")
-    dropped = ordered.join(shared, ["h1", "h2"]).where("doc_id < keep_id")
-    line = F.col("pos") + 1
-    return (dropped.groupBy("doc_id", "version", F.bitmap_bucket_number(line).alias("bucket"))
+    goes = F.col("doc_id") < F.col("keep_id")
+    line = F.when(goes, F.col("pos") + 1)
+    return (ordered.join(shared, ["h1", "h2"])
+            .groupBy("doc_id", "version", F.bitmap_bucket_number(F.col("pos") + 1).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(line)).alias("bits"),
-                 F.max(F.bitmap_bit_position(line)).alias("last"), F.count_distinct("pos").alias("n"))
+                 F.max(F.bitmap_bit_position(line)).alias("last"), F.count_distinct(line).alias("n"),
+                 F.max(~goes).alias("holds_last"))
             .withColumn("bits", F.substring("bits", F.lit(1), F.shiftright("last", 3).cast("int") + 1))
             .groupBy("doc_id", "version")
-            .agg(F.sum("n").alias("n_dropped"), F.collect_list(F.struct("bucket", "bits")).alias("bitmaps")))
+            .agg(F.sum("n").alias("n_dropped"), F.max("holds_last").alias("holds_last"),
+                 F.collect_list(F.when(F.col("n") > 0, F.struct("bucket", "bits"))).alias("bitmaps")))
 
 
 def _is_dropped(i) -> F.Column:
@@ -70,10 +74,11 @@ def _is_dropped(i) -> F.Column:
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row``, ``n_lines`` (before) and ``n_dropped`` of every row.
+    """``row``, ``n_lines`` (before), ``n_dropped`` and ``holds_last`` of every row.
 
     ``row`` holds all columns of ``docs``, with the remaining lines as the
-    text.  A NULL text or an empty one is one empty line and stays as it is.
+    text.  ``holds_last`` marks the rows that keep a line which all others lose.
+    A NULL text or an empty one is one empty line and stays as it is.
     Rows that repeat an id count as one document.
     """
     gone = dropped_lines(docs, min_chars, min_docs, id_col, text_col)
@@ -83,5 +88,6 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     lines = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~_is_dropped(i)), "\n")
     return rows.join(gone, ["doc_id", "version"], "left").select(
-        F.when(F.col("bitmaps").isNull(), F.col("row")).otherwise(F.col("row").withField(text_col, kept)).alias("row"),
-        F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
+        F.when(F.coalesce("n_dropped", F.lit(0)) == 0, F.col("row")).otherwise(F.col("row").withField(text_col, kept)).alias("row"),
+        F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
+        F.coalesce("holds_last", F.lit(False)).alias("holds_last"))

@@ -8,9 +8,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
+import corpus_pipeline
 from salesmart.llm import simhash
 from salesmart.operators.components import connected_components
 
+from .conftest import frame, made_up_text
+
 
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
@@ -71,3 +74,17 @@ def test_components_of_long_chains(spark):
 
 def test_no_documents(no_docs):
     assert simhash.near_duplicates(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("copies, kept", [({10: True, 900: True}, {5, 6, 900}), ({900: True, 1000: False}, {5, 6, 900, 1000})])
+def test_last_copy_of_a_shared_line_stays(spark, copies, kept):
+    """``copies`` are near-duplicates, with or without a line that documents 5 and 6 have as well."""
+    rng = random.Random(2)
+    shared, long = "a line that several documents share", made_up_text(rng, 12_000)
+    texts = [(i, f"{made_up_text(rng, 50)}\n{shared}") for i in (5, 6)]
+    texts += [(i, f"{long}\n{shared if has_line else ''}") for i, has_line in copies.items()]
+    docs = frame(spark, texts)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_near_duplicates):
+        docs = stage(spark, docs, "")
+    found = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert set(found) == kept and [i for i, text in found.items() if shared in text] == [900]
