@@ -50,7 +50,8 @@ class SecretScanner:
 
     Base spans of a kind are its leftmost matches that do not overlap; an
     assignment with a short value is skipped together with its text.  A full
-    assignment inside such skipped text is reported as an additional span.
+    assignment that begins in such skipped text is reported as an additional
+    span, which a base span may overlap.
     """
 
     def __init__(self) -> None:
@@ -82,9 +83,10 @@ class SecretScanner:
         spans, passed, reported = [], [0, 0, 0], [0, 0, 0]
         for start, state in reversed(starts):
             for kind in range(len(KINDS)):
-                if not self._start_kinds[state >> 8] >> kind & 1 or start < reported[kind]:
-                    continue
                 base = start >= passed[kind]
+                # An added span takes no text from base ones, only from further added ones.
+                if not self._start_kinds[state >> 8] >> kind & 1 or not base and start < reported[kind]:
+                    continue
                 end, full = self._match(data, start, kind)
                 if base:
                     passed[kind] = end

@@ -37,6 +37,7 @@ def test_secrets_against_regular_expressions(spark):
     pieces = ["password", "Passwd", "SECRET", "token", "api_key", "apikey", "AKIA", '"', "'", " ", "  ", ":", "=", "==", "\n", "é", "ab1",
               "deadbeef" * 3, "0123456789ABCDEF", "ABCDEFGHIJKLMNOP", "value.x", "x", "f", "日本"]
     texts = [(i, "".join(rng.choices(pieces, k=rng.randint(0, 60)))) for i in range(400)] + [(1000, None), (1001, "a" * 9000)]
+    texts += [(1002, "secret: token: password=hunter22")]
     found = {r["doc_id"]: r["spans"] for r in secret_scan.find_secrets(frame(spark, texts)).collect()}
     assert len(found) == len(texts)
     for doc_id, value in texts:
@@ -49,6 +50,12 @@ def test_assignment_behind_a_short_value_is_added():
     assert [(s.kind, s.start, s.end, s.base) for s in spans] == [(0, 8, 23, False)]
 
 
+def test_base_assignment_inside_an_added_one():
+    # Made-up credential.
+    spans = secret_scan.SecretScanner().scan(b"secret: token: password=hunter22")
+    assert [(s.start, s.end, s.base) for s in spans] == [(8, 32, False), (15, 32, True)]
+
+
 def test_automaton_accepts_what_the_patterns_say():
     letters = chars(b"ab")
     patterns = [seq(text(b"ab"), repeat(letters, 1, 3)), alt(text(b"ba", any_case=True), repeat(chars(b"c"), 2))]
