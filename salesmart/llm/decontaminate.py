@@ -118,8 +118,9 @@ def _leaks(block: _Items, text: str, least: float) -> list[tuple[int, float, int
     found = []
     for number, parts in regions.items():
         item_id, words = block.items[number]
-        # A short run of common words is no copy, however short the item.
-        enough = max(least, min(8, len(words)) / max(1, len(words)))
+        # A short run of common words is no copy, however short the item; one replaced word is allowed.
+        one_replaced = len(words) - 1 - _EDIT / _MATCH
+        enough = max(least, min(8, one_replaced) / max(1, len(words)))
         parts = [(a, b) for a, b in parts if highest_score(words, ids[a:b]) >= enough]
         if not parts:
             continue
@@ -137,7 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, seed_w
     score as a share of a full copy, at least ``least``; the words are counted
     from 0 and say where the best copy lies.  A copy has ``seed_words``
     successive words of the item at least.  Items with fewer words, empty and
-    NULL texts match nothing.
+    NULL texts match nothing.  Short items need a higher score: that of 8 equal
+    words, or of a copy with one replaced word if that is lower.
 
     The benchmark is searched for in blocks of about ``block_items`` items, so
     what a task holds does not grow with it.  Each block takes one pass over the

@@ -122,6 +122,14 @@ def test_edited_and_partial_copies_in_many_documents(spark, copies):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i % 3) for i in range(3 * copies)]
 
 
+@pytest.mark.parametrize("size", [8, 9])
+def test_short_item_with_one_replaced_word(size):
+    words = made_up_text(random.Random(size), size).split()
+    block = decontaminate._Items([(1, " ".join(words))], 4)
+    words[3] = "changed"
+    assert [leak[0] for leak in decontaminate._leaks(block, " ".join(words), 0.5)] == [1]
+
+
 def brute_alignment(item, region):
     score = np.zeros((len(item) + 1, len(region) + 1), int)
     for i, a in enumerate(item, 1):
