@@ -14,6 +14,7 @@ from . import (
     decontaminate,
     exact_dedup,
     line_dedup,
+    page_text,
     quality,
     repeated_bytes,
     secret_scan,
@@ -112,3 +113,8 @@ def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_ring.assign_shards(table(spark, folder, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
