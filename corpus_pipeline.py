@@ -9,6 +9,8 @@ from salesmart.llm import byte_bpe, decontaminate, line_dedup, quality, simhash
 from salesmart.llm.queries import table, tokenizer_file
 from salesmart.plans.workspace import Scratch
 
+HOLDS_LAST = "_holds_last_line"
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model scores 0.5 or more."""
@@ -16,28 +18,33 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that many of them share; ``holds_last`` marks those that keep such a line."""
-    kept = line_dedup.drop_shared_lines(docs).select("row.*", "holds_last")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns, "holds_last")
+    """All documents, without the lines that many of them share.
+
+    ``_holds_last_line``, which replaces any column of that name, marks those
+    that keep such a line.
+    """
+    kept = line_dedup.drop_shared_lines(docs.drop(HOLDS_LAST)).select("row.*", F.col("holds_last").alias(HOLDS_LAST))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the largest id of each group of near-duplicates.
+    """The document with the largest id of each group of near-duplicates, and all without an id.
 
-    Others stay only if ``holds_last`` says that they have the last copy of a
+    Others stay only if the line stage says that they have the last copy of a
     line, which would be lost with them.  Shared lines stay in the largest id
     too, so this is rare.
     """
     groups = simhash.near_duplicates(docs, radius=3, shingle_words=3)
     kept = groups.groupBy("component_id").agg(F.max("doc_id").alias("kept_id")).select("kept_id")
-    kept = kept.unionByName(docs.where("holds_last or doc_id is null").select(F.col("doc_id").alias("kept_id")))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").drop("holds_last")
+    holders = docs.where(F.col(HOLDS_LAST) | F.col("doc_id").isNull()).select(F.col("doc_id").alias("kept_id"))
+    kept = kept.unionByName(holders)
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").drop(HOLDS_LAST)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no copy of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no copy of a benchmark item.  One leak among those without an id drops all of these."""
+    leaks = decontaminate.find_leaks(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaked"]), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
