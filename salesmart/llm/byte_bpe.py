@@ -21,6 +21,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # and what follows such a place does not depend on what precedes it.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
+# White space as the split pattern sees it.  Its matcher overflows on very long runs.
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANK = re.compile(f"(?<![{_BLANK}])[{_BLANK}]{{1000,}}+")
+
 
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -42,9 +46,27 @@ def safe_parts(text: str, size: int = 100_000) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def _between_long_blanks(text: str) -> Iterator[tuple[str, str]]:
+    """Pieces of text, each with the long match of white space that follows it.
+
+    Before a visible character, the split pattern leaves the last blank of a
+    run to the next match.
+    """
+    start = 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield text[start:run.start()], text[run.start():end]
+        start = end
+    yield text[start:] if start else text, ""
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids as little-endian unsigned 32-bit integers."""
-    parts = [np.array(encoding.encode_ordinary(part), dtype="<u4") for part in safe_parts(text)]
+    """Token ids as little-endian unsigned 32-bit integers, for texts and runs of white space of any length."""
+    parts = []
+    for visible, blank in _between_long_blanks(text):
+        parts += [np.array(encoding.encode_ordinary(part), dtype="<u4") for part in safe_parts(visible)]
+        if blank:
+            parts.append(np.array(encoding._encode_single_piece(blank), dtype="<u4"))
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

@@ -91,3 +91,17 @@ def test_decoding_gives_the_bytes_back(odd_docs, odd_texts, ranks):
 def test_very_long_text_without_blanks(ranks):
     encoding, text = byte_bpe.load_encoding(ranks), "ab" * 300_000
     assert byte_bpe.decode(encoding, byte_bpe.encode(encoding, text)) == text.encode()
+
+
+def test_long_white_space(ranks):
+    encoding = byte_bpe.load_encoding(ranks)
+    for blanks in (" " * 1500, "\n" * 1001, " \n\u2003" * 700, "\x1c" * 1200, "\t" * 999):
+        for text in (blanks, "a" + blanks, blanks + "b", "c." + blanks + "'s", f"{blanks}\nd{blanks} e {blanks}"):
+            assert byte_bpe.encode(encoding, text).tolist() == encoding.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_two_million_blanks(ranks, blank):
+    encoding = byte_bpe.load_encoding(ranks)
+    for text in (blank * 2_000_000 + "end", "start" + blank * 2_000_000 + "end", "start" + blank * 2_000_000):
+        assert byte_bpe.decode(encoding, byte_bpe.encode(encoding, text)) == text.encode()
