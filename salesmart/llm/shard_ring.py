@@ -5,7 +5,8 @@ belongs to the first node clockwise of its own hash.  A shard takes no more
 documents than its capacity: those beyond it continue clockwise to the next
 node whose shard has room.  The capacities add up to the number of documents
 and differ by at most one, so the shards do as well, while most documents
-still lie where the plain ring puts them.
+still lie where the plain ring puts them.  A shard's nodes do not depend on how
+many shards there are, so one more shard moves little beyond what it takes in.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, virtual_nodes: int = 128,
         F.col(id_col).alias("doc_id"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"))
     nodes = spark.range(shards * virtual_nodes).select(
-        F.xxhash64(F.lit("node"), "id").alias("position"), (F.col("id") % shards).cast("int").alias("node"),
+        F.xxhash64(F.lit("node"), "id").alias("position"), F.floor(F.col("id") / virtual_nodes).cast("int").alias("node"),
         F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("size"),
         F.lit(None).cast("long").alias("text_crc32"))
     order = ["position", "node", "doc_id", "text_crc32", "size"]
