@@ -86,7 +86,9 @@ class QualityModel:
         return np.clip((x - self.centre) / self.spread, -8, 8)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """From 0 to 1; higher: likelier good."""
+        """From 0 to 1; higher: likelier good.  A model that was never fitted gives 0.5."""
+        if not hasattr(self, "weights"):
+            return np.full(len(x), 0.5)
         inner = np.tanh(self._scaled(x) @ self.weights[0] + self.weights[1])
         return _sigmoid(inner @ self.weights[2] + self.weights[3])
 
@@ -116,26 +118,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prio
     with quality 1.  The class prior, unless given, is estimated as the share
     of quality 1 among all labels that may be used.  The model is fitted to at
     most ``max_rows`` good and as many unlabelled documents, those with the
-    smallest hashed ids.  Without any label of quality 1 there is nothing to
-    learn, and a ValueError says so.
+    smallest hashed ids.  Without any document of usable quality 1 there is
+    nothing to learn, and the model gives every text 0.5.
     """
     texts = documents(docs)
     usable = labels.select("doc_id", "quality").where(~held_out()).where("quality is not null and doc_id is not null")
     if prior is None:
         prior = usable.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     if not prior:
-        raise ValueError("no usable label of quality 1")
+        return QualityModel()
     order = [F.xxhash64("doc_id"), "doc_id"]
     trusted = usable.where("quality = 1").select("doc_id").distinct().orderBy(*order).limit(max_rows)
     mixture = texts.select("doc_id").distinct().orderBy(*order).limit(max_rows)
 
     def sample(ids: DataFrame) -> np.ndarray:
         # The ids are bounded by max_rows, so they fit a broadcast, and their features the driver.
-        return np.array([r[0] for r in _features_of(texts.join(F.broadcast(ids), "doc_id")).collect()], np.float64)
+        # Sorted, they give the same model however the rows are partitioned.
+        return np.array(sorted(r[0] for r in _features_of(texts.join(F.broadcast(ids), "doc_id")).collect()), np.float64)
 
     good = sample(trusted)
     if not len(good):
-        raise ValueError("no document has a usable label of quality 1")
+        return QualityModel()
     return QualityModel().fit(good, sample(mixture), min(prior, 0.99))
 
 

@@ -169,8 +169,16 @@ def test_quality_on_held_out_rows(spark):
     kept = quality.keep_good(docs, model)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in found if r["score"] >= 0.5}
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs, table.where("quality = 0"))
+    again = quality.score_quality(docs, quality.fit_quality(docs.repartition(7, "text"), table.repartition(3)))
+    assert {r["doc_id"]: r["score"] for r in again.collect()} == {r["doc_id"]: r["score"] for r in found}
+
+
+def test_nothing_to_learn_quality_from(spark, no_docs, odd_docs, odd_texts):
+    labels = spark.createDataFrame([(0, 0), (7, 0), (5000, 1), (5001, 1), (5002, 1)], "doc_id long, quality int")
+    for docs, known in ((odd_docs, labels), (odd_docs, labels.where("false")), (no_docs, labels)):
+        model = quality.fit_quality(docs, known)
+        assert {r["score"] for r in quality.score_quality(docs, model).collect()} <= {0.5}
+        assert quality.keep_good(docs, model).count() == docs.count()
 
 
 @pytest.mark.parametrize("shards", [1, 3, 8])
@@ -184,6 +192,13 @@ def test_shards_are_full_and_numbered(odd_docs, odd_texts, shards):
     assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(shards) for i in range(counts[s])]
 
 
+def test_one_more_shard_moves_few_documents(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'' as text")
+    before, after = ({r["doc_id"]: r["shard"] for r in shard_ring.assign_shards(docs, n).collect()} for n in (8, 9))
+    moved = sum(before[i] != after[i] for i in before) / len(before)
+    assert 1 / 9 <= moved + 0.001 and moved < 0.15
+
+
 def test_only_overflowing_keys_move():
     arcs = [(0, 5), (1, 1), (0, 2), (2, 1)]
     runs = shard_ring.place(arcs, [3, 3, 3])
