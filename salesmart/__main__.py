@@ -5,9 +5,8 @@
 
 Without ``--out`` the first rows are shown; with it the whole result is
 written as Parquet to PATH (which must not exist yet).  With ``--root`` the
-job works on the warehouse stored there; its tables are found again in later
-sessions if the session's catalog is a lasting one.  A job whose data checks
-fail prints their report and exits with status 1.
+job works on the warehouse stored there, and later runs continue it.  A job
+whose data checks fail prints their report and exits with status 1.
 """
 
 from __future__ import annotations

@@ -39,10 +39,17 @@ def row_hash(*cols: str) -> Column:
     return F.sha2(row_json(*cols), 256)
 
 
+_LAST = "end of record"
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one valid JSON object, strictly: no single quotes, nothing after it."""
+    """True when the text is one valid JSON object, strictly: no single quotes, nothing after it.
+
+    An object that repeats a key does not say which value holds, so it is not valid either.
+    """
     text = _c(text)
-    # The text must be valid both as an element and as a member: a comma or a
-    # closing bracket too many breaks at least one of them.
-    valid = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & valid[0] & valid[1], F.lit(False))
+    # The parser ignores what follows a value.  In a list with a last element
+    # of its own, anything after the object would come before or replace that.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == F.lit(_LAST)
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & whole, F.lit(False))

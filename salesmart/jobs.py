@@ -31,7 +31,7 @@ from .plans import refresh as P
 from .plans import sync as SY
 from .plans.concurrency import run_level
 from .plans.history_sync import start_history
-from .plans.layers import Warehouse
+from .plans.layers import CURSOR_PROPERTY, Warehouse
 from .plans.profile import profile_warehouse
 from .plans.quarantine import quarantine_orders
 from .plans.workspace import lasting_root, run_warehouse
@@ -356,10 +356,7 @@ def cursor_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "cursor_extract")
     rows, mark = extract_since(read_source(spark, source_dir, "tborders"), "orderdate", CURSOR_START)
     stored = wh.materialize(rows, "bronze", "tborders_extract", sort_by=["orderdate", "code"])
-    wh.spark.sql(
-        f"ALTER TABLE {wh.ident('bronze', 'tborders_extract')} SET TBLPROPERTIES "
-        f"('salesmart.cursor' = '{to_micros(mark)}')"
-    )
+    wh.set_property("bronze", "tborders_extract", CURSOR_PROPERTY, str(to_micros(mark)))
     return stored
 
 

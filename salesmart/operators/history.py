@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import is_json_object, utc_date
+from ..functions import utc_date
 
 
 def latest_per_code(orders: DataFrame) -> DataFrame:
@@ -65,15 +65,14 @@ def load_stats(parsed: DataFrame) -> DataFrame:
     """Audit of each raw load (the UTC date of ``_emitted_at``).
 
     ``parsed`` holds the raw columns plus the parsed ``code`` and
-    ``orderdate``.  Per load: records, distinct row ids, payloads that are not
+    ``orderdate``, which are NULL for payloads that are not JSON objects.  Per load: records, distinct row ids, payloads that are not
     a JSON object with a non-NULL code, and the range of parsed order times;
     the largest is the cursor mark the load leaves for the next.
     """
-    invalid = ~is_json_object("_payload") | F.col("code").isNull()
     g = parsed.groupBy(utc_date("_emitted_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("_row_id").alias("distinct_ids"),
-        F.count_if(invalid).alias("invalid_payloads"),
+        F.count_if(F.col("code").isNull()).alias("invalid_payloads"),
         F.min("orderdate").alias("min_orderdate"),
         F.max("orderdate").alias("max_orderdate"),
     )

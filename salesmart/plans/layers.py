@@ -8,6 +8,11 @@ fails or is interrupted therefore leaves the previous version readable and
 complete; the half-written folder is never referenced.  Earlier versions are
 left in place for readers still using them.
 
+A lasting warehouse also notes every change of its tables in small files under
+``<root>/_tables``.  ``Warehouse.open`` registers the tables from these notes,
+so that another process, with an empty catalog, continues where the last one
+stopped.  A note is written after the change it tells of has been stored.
+
 Each stored table records, as table properties, the locations of the tables
 it was built from.  A resumed build compares them with the current input
 locations to tell a fresh table from a stale or missing one.
@@ -15,6 +20,7 @@ locations to tell a fresh table from a stale or missing one.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -24,12 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLE_STATS
+from .files import Files
 
 ENGINE = "parquet"
 INPUTS_PROPERTY = "salesmart.inputs"
 CURSOR_PROPERTY = "salesmart.cursor"
 SORT_PROPERTY = "salesmart.sort_by"
 BUCKET_PROPERTY = "salesmart.buckets"
+NOTES_FOLDER = "_tables"
+_NOTE = ("at string, layer string, name string, columns string, path string, partition_column string, "
+         "properties map<string, string>, partition string, partition_path string")
 DEFAULT_LAYER = "silver"
 
 
@@ -50,6 +60,10 @@ def _bucket_text(bucketing) -> str:
     return f"{n}:{','.join(keys)}:{','.join(sort_by)}"
 
 
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def _plain(path: str) -> str:
     """A location without a local-file scheme or trailing slash, for comparing."""
     for prefix in ("file://", "file:"):
@@ -72,8 +86,63 @@ class Warehouse:
     prefix: str = ""
     # Bucket count of bucketed tables; the session's shuffle partitions when None.
     buckets: int | None = None
+    # Whether other processes continue this warehouse.
+    lasting: bool = False
+    # Folders of table versions that this object has written.
+    written: set = field(default_factory=set, compare=False, repr=False)
     _layers: set = field(default_factory=set, compare=False, repr=False)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None) -> Warehouse:
+        """The lasting warehouse under ``root``, with all its tables as the last run on it left them."""
+        wh = cls(spark, root.rstrip("/"), prefix, buckets, lasting=True)
+        notes = f"{wh.root}/{NOTES_FOLDER}"
+        if Files(spark).exists(notes):
+            tables: dict[tuple[str, str], dict] = {}
+            for note in spark.read.schema(_NOTE).json(notes).orderBy("at").collect():
+                table = tables.setdefault((note["layer"], note["name"]), {})
+                if note["columns"] is not None:
+                    table.clear()
+                    table |= note.asDict() | {"partitions": {}, "properties": {}}
+                table["properties"] |= note["properties"] or {}
+                if note["partition"] is not None:
+                    table["partitions"][note["partition"]] = note["partition_path"]
+            for (layer, name), table in tables.items():
+                wh._restore(layer, name, table)
+        return wh
+
+    def _restore(self, layer: str, name: str, table: dict) -> None:
+        self.ensure_layer(layer)
+        ident, part = self.ident(layer, name), table["partition_column"]
+        # The entry is external, so dropping it deletes no data.
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        self._create(ident, table["columns"], f"{self.root}/{table['path']}", f" PARTITIONED BY (`{part}`)" if part else "",
+                     table["properties"].get(BUCKET_PROPERTY))
+        places = [f"PARTITION (`{part}` = '{_quote(value)}') LOCATION '{_quote(f'{self.root}/{path}')}'"
+                  for value, path in table["partitions"].items()]
+        for start in range(0, len(places), 1000):
+            self.spark.sql(f"ALTER TABLE {ident} ADD {' '.join(places[start:start + 1000])}")
+        self._set_properties(ident, table["properties"])
+
+    def note(self, layer: str, name: str, **change) -> None:
+        """Note a change of a table for later processes; paths are kept relative to the root."""
+        if self.lasting:
+            for key in ("path", "partition_path"):
+                if key in change:
+                    change[key] = _plain(change[key]).removeprefix(_plain(self.root) + "/")
+            at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + f"-{uuid.uuid4().hex[:8]}"
+            text = json.dumps({"at": at, "layer": layer_name(layer), "name": name, **change})
+            Files(self.spark).write(f"{self.root}/{NOTES_FOLDER}/{at}.json", text)
+
+    def _set_properties(self, ident: str, properties: dict[str, str]) -> None:
+        if properties:
+            settings = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
+            self.spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ({settings})")
+
+    def set_property(self, layer: str | None, name: str, key: str, value: str) -> None:
+        self._set_properties(self.ident(layer, name), {key: value})
+        self.note(layer_name(layer), name, properties={key: value})
+
     # Layers and tables.
 
     def ensure_layer(self, layer: str | None) -> str:
@@ -187,6 +256,7 @@ class Warehouse:
         layer = self.ensure_layer(layer)
         signature = self.inputs_signature(inputs) if inputs is not None else None
         path = self.new_version_path(layer, name)
+        self.written.add(path)
         bucketing = None
         if bucket_by:
             n = self.bucket_count()
@@ -207,8 +277,8 @@ class Warehouse:
             # A version built without recorded inputs must not inherit the
             # previous version's: a resumed build would take it for fresh.
             self.spark.sql(f"ALTER TABLE {self.ident(layer, name)} UNSET TBLPROPERTIES IF EXISTS ('{INPUTS_PROPERTY}')")
-        settings = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {self.ident(layer, name)} SET TBLPROPERTIES ({settings})")
+        self._set_properties(self.ident(layer, name), props)
+        self.note(layer, name, columns=_columns(df), path=path, properties=props)
         return self.spark.table(self.ident(layer, name))
 
     def register(self, layer: str | None, name: str, path: str) -> DataFrame:
@@ -218,7 +288,9 @@ class Warehouse:
         sink; its commit log is honoured by every read of the table.
         """
         layer = self.ensure_layer(layer)
-        self._point_to(layer, name, path, self.spark.read.parquet(path))
+        found = self.spark.read.parquet(path)
+        self._point_to(layer, name, path, found)
+        self.note(layer, name, columns=_columns(found), path=path)
         return self.spark.table(self.ident(layer, name))
 
     def bucket_count(self) -> int:
@@ -253,15 +325,18 @@ class Warehouse:
             # A changed schema or layout cannot be swapped in place:
             # re-register.  The entry is external, so dropping it deletes no data.
             self.spark.sql(f"DROP TABLE {ident}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        clustered = ""
-        if bucketing is not None:
-            n, keys, sort_by = bucketing
-            clustered = f" CLUSTERED BY ({', '.join(f'`{k}`' for k in keys)})"
-            if sort_by:
-                clustered += f" SORTED BY ({', '.join(f'`{k}`' for k in sort_by)})"
-            clustered += f" INTO {n} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {ident} ({columns}) USING {ENGINE}{clustered} LOCATION '{_quote(path)}'")
+        self._create(ident, _columns(df), path, buckets=_bucket_text(bucketing))
+
+    def _create(self, ident: str, columns: str, path: str, partitioned: str = "", buckets: str | None = None) -> None:
+        if buckets:
+            n, keys, sort_by = buckets.split(":")
+            partitioned += f" CLUSTERED BY ({keys})" + (f" SORTED BY ({sort_by})" if sort_by else "") + f" INTO {n} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {ident} ({columns}) USING {ENGINE}{partitioned} LOCATION '{_quote(path)}'")
+
+    def create_partitioned(self, layer: str | None, name: str, columns: str, part: str, path: str) -> None:
+        """Register an empty table that grows by partitions; ``columns`` includes ``part``."""
+        self._create(self.ident(layer, name), columns, path, f" PARTITIONED BY (`{part}`)")
+        self.note(layer_name(layer), name, columns=columns, path=path, partition_column=part)
 
     # Listing.
 

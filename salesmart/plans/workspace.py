@@ -54,7 +54,7 @@ def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """
     root = lasting_root(spark)
     if root:
-        return Warehouse(spark, root.rstrip("/"))
+        return Warehouse.open(spark, root)
     folder = run_folder(spark, label)
     return Warehouse(spark, folder, prefix=f"run_{folder.rsplit('-', 1)[1]}_")
 

@@ -56,23 +56,33 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def parsed_columns(payload: Column, schema: T.StructType) -> list[Column]:
-    """Typed columns of a JSON payload; all NULL when it is not a JSON object.
+def with_record(raw: DataFrame, schema: T.StructType, canonical: bool = False) -> DataFrame:
+    """Add ``_record``, the parsed payload: NULL when it is not a JSON object, times still as text.
 
     Keys match exactly (case counts), missing keys and JSON null give NULL,
-    extra keys are ignored.  Instants accept the extract time forms and are
-    UTC; zone-less times (``timestamp_ntz``) are taken as written.
+    extra keys are ignored.  ``canonical=True`` says that ``to_raw`` wrote the
+    payloads, so that they need no check.
+    """
+    record = F.from_json("_payload", _text_schema(schema), {"mode": "PERMISSIVE"})
+    record = record if canonical else F.when(is_json_object("_payload"), record)
+    # Generated, not projected: filters on its fields then do not parse the payload once more.
+    return raw.select("*", F.inline(F.array(F.struct(record.alias("_record")))))
+
+
+def record_columns(schema: T.StructType) -> list[Column]:
+    """Typed columns of ``_record``; all NULL when it is.
+
+    Instants accept the extract time forms and are UTC; zone-less times
+    (``timestamp_ntz``) are taken as written.
     """
-    parsed = F.from_json(payload, _text_schema(schema), {"mode": "PERMISSIVE"})
-    valid = is_json_object(payload)
     out = []
     for f in nullable(schema).fields:
-        v = parsed.getField(f.name)
+        v = F.col("_record").getField(f.name)
         if isinstance(f.dataType, T.TimestampType):
             v = parse_utc_time(v)
         elif isinstance(f.dataType, T.TimestampNTZType):
             v = parse_local_time(v)
-        out.append(F.when(valid, v).alias(f.name))
+        out.append(v.alias(f.name))
     return out
 
 
@@ -86,8 +96,8 @@ def normalize(
     serialize again, so it is hashed as it is (same value, one pass less).
     """
     names = [f.name for f in schema.fields]
-    typed = raw.select(
-        *parsed_columns(F.col("_payload"), schema),
+    typed = with_record(raw, schema, canonical).select(
+        *record_columns(schema),
         "_row_id",
         "_emitted_at",
         _ts(normalized_at).alias("_normalized_at"),
@@ -108,12 +118,12 @@ def normalize_orders(raw: DataFrame, normalized_at: datetime | Column) -> DataFr
 
 def with_parsed_orders(raw: DataFrame) -> DataFrame:
     """Raw order records, all raw columns kept, plus their typed fields."""
-    return raw.select("*", *parsed_columns(F.col("_payload"), RAW_ORDER_RECORD))
+    return with_record(raw, RAW_ORDER_RECORD).select(*raw.columns, *record_columns(RAW_ORDER_RECORD))
 
 
 def parsed_orders(raw: DataFrame) -> DataFrame:
     """Typed order fields with the row id and emission time (no payload)."""
-    return raw.select(*parsed_columns(F.col("_payload"), RAW_ORDER_RECORD), "_row_id", "_emitted_at")
+    return with_record(raw, RAW_ORDER_RECORD).select(*record_columns(RAW_ORDER_RECORD), "_row_id", "_emitted_at")
 
 
 def classify_raw_orders(raw: DataFrame) -> DataFrame:
@@ -124,11 +134,11 @@ def classify_raw_orders(raw: DataFrame) -> DataFrame:
     orderdate is absent, null or not in one of the extract time forms.
     ``_reason`` is NULL for usable rows.
     """
-    text = F.from_json("_payload", T.StructType([T.StructField("orderdate", T.StringType())]))
-    typed = parsed_columns(F.col("_payload"), RAW_ORDER_RECORD)
+    time_text = F.col("_record").getField("orderdate")
     reason = (
-        F.when(~is_json_object("_payload"), F.lit("invalid_json"))
-        .when(typed[0].isNull(), F.lit("missing_code"))
-        .when(~F.coalesce(is_order_time_text(text.getField("orderdate")), F.lit(False)), F.lit("bad_orderdate"))
+        F.when(F.col("_record").isNull(), F.lit("invalid_json"))
+        .when(F.col("_record").getField("code").isNull(), F.lit("missing_code"))
+        .when(~F.coalesce(is_order_time_text(time_text), F.lit(False)), F.lit("bad_orderdate"))
     )
-    return raw.select("_row_id", "_payload", "_emitted_at", *typed, reason.alias("_reason"))
+    return with_record(raw, RAW_ORDER_RECORD).select(
+        "_row_id", "_payload", "_emitted_at", *record_columns(RAW_ORDER_RECORD), reason.alias("_reason"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+import subprocess
+import sys
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,6 +19,8 @@ from salesmart.plans.sync import land_sources
 from salesmart.plans.workspace import run_warehouse
 from salesmart.sources.snapshot import read_source, read_sources
 
+ROOT = Path(__file__).resolve().parents[1]
+
 NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
 
@@ -37,7 +44,7 @@ def test_later_runs_add_only_new_orders(spark, small):
     assert len(loads) == 2 and loads["first"] == early.count() and sum(loads.values()) == orders.count()
 
     # A run that stopped before it stored its cursor is made up for, not added to.
-    HS._set_property(wh, "tborders", HS.CURSOR_PROPERTY, cursor)
+    wh.set_property("bronze", "tborders", HS.CURSOR_PROPERTY, cursor)
     third = run(orders)
     assert rows(third) == rows(second) and wh.read("bronze", "tborders").count() == orders.count()
     place = wh.location("gold", "gold_sales_by_period")
@@ -73,3 +80,25 @@ def test_loads_take_the_place_of_orders_landed_whole(spark, small):
     land_sources(wh, {"tborders": sources["tborders"]}, NOW, NOW)
     raw = read_source(spark, small, "raw_tborders")
     assert HS.start_history(wh, raw).count() == raw.count()
+
+
+def test_separate_processes_continue_one_root(small, tmp_path):
+    """Each run starts with an empty catalog; only the root outlives it."""
+    env = os.environ | {"PYTHONPATH": str(ROOT)}
+    script = ("import sys\nfrom pyspark.sql import SparkSession\nfrom salesmart import jobs\n"
+              "from salesmart.plans.workspace import run_warehouse\n"
+              "spark = (SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+              ".config('spark.sql.shuffle.partitions', '2').config('spark.salesmart.warehouse', sys.argv[2]).getOrCreate())\n"
+              "print('appended', jobs.incremental_sync(spark, sys.argv[1]).count())\n"
+              "jobs.continue_build(spark, sys.argv[1])\nwh = run_warehouse(spark, 'x')\n"
+              "print('landed', wh.read('bronze', 'tborders').select('_load').distinct().count(), wh.read('bronze', 'tborders').count())\n"
+              "print('months', sorted(map(tuple, wh.read('gold', 'gold_sales_by_period').collect())))\n")
+    told = []
+    for _ in range(2):
+        done = subprocess.run([sys.executable, "-c", script, small, str(tmp_path / "root")], env=env, cwd=tmp_path,
+                              capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-3000:]
+        told.append(dict(re.findall(r"^(appended|landed|months) (.*)$", done.stdout, re.M)))
+    assert int(told[0]["appended"]) > 0 == int(told[1]["appended"])
+    assert told[0]["landed"] == told[1]["landed"] and told[0]["landed"].startswith("1 ")
+    assert told[0]["months"] == told[1]["months"]

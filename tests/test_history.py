@@ -38,7 +38,7 @@ def test_incremental_sync_appends_once(spark, small):
     assert first > 0
     again = HS.incremental_sync(wh, orders, datetime(2027, 1, 2, tzinfo=UTC), e1).count()
     assert again == 0
-    history = wh.read("bronze", "raw_tborders")
+    history = wh.read("bronze", HS.HISTORY)
     assert history.count() == read_source(spark, small, "raw_tborders").count() + first
 
 
