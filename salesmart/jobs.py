@@ -26,10 +26,13 @@ from .operators import reports as R
 from .operators import silver as S
 from .operators import validation as V
 from .operators.lazy import LazyTables
+from .plans import drift as DR
 from .plans import history_sync as HS
+from .plans import mart_changes as MC
 from .plans import refresh as P
 from .plans import sync as SY
 from .plans.concurrency import run_level
+from .plans.erasure import erase_customers
 from .plans.history_sync import start_history
 from .plans.layers import CURSOR_PROPERTY, Warehouse
 from .plans.profile import profile_warehouse
@@ -48,6 +51,8 @@ CURSOR_START = datetime(2026, 6, 30, tzinfo=UTC)
 SYNC_EMITTED_AT = datetime(2027, 1, 1, tzinfo=UTC)
 CATCH_UP_START = datetime(2022, 1, 1, tzinfo=UTC)
 CATCH_UP_BATCH = 100_000
+# Customers without an order since then are erased.
+ACTIVE_SINCE = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 # Shared building blocks.
@@ -311,6 +316,41 @@ def continue_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.continue_build(run_warehouse(spark, "continue_build"), sources, now, now, replace=others)
 
 
+def update_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the kept marts of the session's lasting warehouse up to date; what changed in the order summary."""
+    changed = MC.apply_changes(run_warehouse(spark, "update_marts"), silver_in_memory(spark, source_dir),
+                               _bronze(spark, source_dir)["tborderdetail"])
+    return MC.order_changes(changed)
+
+
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the personal data of customers without an order since ``ACTIVE_SINCE`` from every stored layer.
+
+    A lasting warehouse is taken as it stands; otherwise all layers are built first.
+    """
+    wh = run_warehouse(spark, "customer_erasure")
+    if not wh.exists("gold", "gold_sales_by_customer"):
+        SY.land_sources(wh, read_sources(spark, source_dir), EMITTED_AT, NORMALIZED_AT)
+        P.refresh_silver(wh)
+        P.refresh_gold(wh)
+    orders = read_source(spark, source_dir, "tborders").where(F.col("orderdate") >= F.lit(ACTIVE_SINCE))
+    inactive = wh.read("bronze", "tbcustomers").where("code is not null").select("code").join(
+        orders.select(F.col("customer").alias("code")), "code", "left_anti")
+    gone = erase_customers(wh, inactive).withColumn("erased", F.lit(True))
+    customers = wh.read("silver", "silver_customers").drop("_ingested_at", "_normalized_at")
+    return customers.join(gone, "code", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
+
+
+def orders_drift_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make the stored orders equal to the source again; one row per range of codes that differed.
+
+    A warehouse that stores no orders for this yet takes them from the raw
+    history, which is what cursor syncs know of them.
+    """
+    wh = run_warehouse(spark, "orders_drift_repair")
+    return DR.repair_orders(wh, raw_latest_orders(spark, source_dir), read_source(spark, source_dir, "tborders"))
+
+
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _landed(spark, source_dir, "layer_table_stats")
     P.refresh_silver(wh)

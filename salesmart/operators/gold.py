@@ -21,7 +21,7 @@ aggregated rows only: one row per category description or per month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import growth_pct, line_revenue, period_text, ratio, share_pct, utc_date
@@ -94,10 +94,15 @@ def gold_sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     per_product = lines.groupBy(F.col("product_code")).agg(F.sum("quantity").alias("_quantity"))
     p = products.select("code", "category_description", "sale_value")
     j = per_product.join(p, per_product["product_code"] == p["code"], "inner")
-    g = j.groupBy("category_description").agg(
+    return category_totals(j, "_quantity", line_revenue("_quantity"))
+
+
+def category_totals(products: DataFrame, quantity: str = "total_quantity", revenue: Column | str = "total_revenue") -> DataFrame:
+    """Sales by category from the sales of its products."""
+    g = products.groupBy("category_description").agg(
         F.count_distinct("product_code").cast("bigint").alias("total_products_sold"),
-        F.sum("_quantity").cast("bigint").alias("total_quantity"),
-        F.sum(line_revenue("_quantity")).cast(MONEY_SUM).alias("total_revenue"),
+        F.sum(quantity).cast("bigint").alias("total_quantity"),
+        F.sum(revenue).cast(MONEY_SUM).alias("total_revenue"),
     )
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grand = F.sum("total_revenue").over(everything)
@@ -108,10 +113,14 @@ def gold_sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def gold_sales_by_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    j = _orders_with_totals(orders, lines)
-    g = j.groupBy("customer_name", "customer_email").agg(
-        F.count_distinct("code").cast("bigint").alias("total_orders"),
-        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+    return customer_totals(_orders_with_totals(orders, lines), "code", "_revenue")
+
+
+def customer_totals(orders: DataFrame, code: str = "order_code", revenue: str = "total_revenue") -> DataFrame:
+    """Sales by customer from the order summary, or from orders that carry their revenue."""
+    g = orders.groupBy("customer_name", "customer_email").agg(
+        F.count_distinct(code).cast("bigint").alias("total_orders"),
+        F.sum(revenue).cast(MONEY_SUM).alias("total_revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
