@@ -24,23 +24,27 @@ from .operators import quality as Q
 from .operators import reconcile as RC
 from .operators import reports as R
 from .operators import silver as S
+from .operators import unusual_days as UD
 from .operators import validation as V
 from .operators.lazy import LazyTables
+from .plans import activity as AC
 from .plans import drift as DR
 from .plans import history_sync as HS
 from .plans import mart_changes as MC
 from .plans import refresh as P
 from .plans import sync as SY
+from .plans import two_key_storage as TK
 from .plans.concurrency import run_level
 from .plans.erasure import erase_customers
 from .plans.history_sync import start_history
 from .plans.layers import CURSOR_PROPERTY, Warehouse
 from .plans.profile import profile_warehouse
 from .plans.quarantine import quarantine_orders
-from .plans.workspace import lasting_root, run_warehouse
+from .plans.workspace import Scratch, lasting_root, run_warehouse
 from .schemas import BUCKET_KEYS, SORT_KEYS, SOURCE_TABLES
 from .sources.envelope import normalize_orders, parsed_orders, to_raw, with_fingerprint, with_parsed_orders
 from .sources.extract import extract_since, to_micros
+from .sources.payload_fields import field_changes, tolerant_orders
 from .sources.snapshot import read_source, read_sources
 
 UTC = timezone.utc
@@ -351,6 +355,30 @@ def orders_drift_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return DR.repair_orders(wh, raw_latest_orders(spark, source_dir), read_source(spark, source_dir, "tborders"))
 
 
+def land_changing_orders(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Land raw order records whose fields may have changed; which fields are new or retyped, per load."""
+    run_warehouse(spark, "land_changing_orders").materialize(tolerant_orders(raw), "bronze", "tborders_any_type")
+    return field_changes(raw)
+
+
+def customers_active_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different customers of the last 30 and 365 days, for every day, from stored daily summaries."""
+    wh = run_warehouse(spark, "customers_active_in_period")
+    return AC.rolling_activity(AC.store_customer_sketches(wh, silver_in_memory(spark, source_dir)["silver_orders"]))
+
+
+def order_lines_two_key_storage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order lines for lookups by order and by product; what each file covers."""
+    wh = run_warehouse(spark, "order_lines_two_key_storage")
+    lines = Scratch(spark, "two-keys").store(silver_in_memory(spark, source_dir)["silver_order_details"], "lines")
+    return TK.file_ranges(TK.store_by_two_keys(wh, lines))
+
+
+def revenue_unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = lean_silver(spark, source_dir)
+    return UD.revenue_unusual_days(s["silver_orders"], s["silver_order_details"])
+
+
 def layer_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _landed(spark, source_dir, "layer_table_stats")
     P.refresh_silver(wh)
