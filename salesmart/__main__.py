@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from . import jobs
 from .operators.quality import ChecksFailed
-from .plans.workspace import WAREHOUSE_CONF
+from .plans.workspace import STORED_CONF, WAREHOUSE_CONF
 
 
 def job_names() -> list[str]:
@@ -36,11 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding one <table>.parquet per source table")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--root", help="folder of a lasting warehouse; without it, tables go to a folder of this run")
+    parser.add_argument("--stored", action="store_true",
+                        help="with --root: run only the job's own stage, on the tables stored there")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
     if args.root:
         spark.conf.set(WAREHOUSE_CONF, args.root)
+        spark.conf.set(STORED_CONF, str(args.stored).lower())
     try:
         result = getattr(jobs, args.job)(spark, args.source_dir)
     except ChecksFailed as failed:

@@ -40,7 +40,7 @@ from .plans.history_sync import start_history
 from .plans.layers import CURSOR_PROPERTY, Warehouse
 from .plans.profile import profile_warehouse
 from .plans.quarantine import quarantine_orders
-from .plans.workspace import Scratch, lasting_root, run_warehouse
+from .plans.workspace import Scratch, lasting_root, run_warehouse, works_on_stored
 from .schemas import BUCKET_KEYS, SORT_KEYS, SOURCE_TABLES
 from .sources.envelope import normalize_orders, parsed_orders, to_raw, with_fingerprint, with_parsed_orders
 from .sources.extract import extract_since, to_micros
@@ -105,8 +105,10 @@ def _publish(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
 
 
 def _landed(spark: SparkSession, source_dir: str, label: str, names=SOURCE_TABLES) -> Warehouse:
-    """A run warehouse with the given sources landed in bronze."""
+    """A run warehouse with the given sources landed in bronze, unless the session works on what is stored."""
     wh = run_warehouse(spark, label)
+    if works_on_stored(spark):
+        return wh
     SY.land_sources(wh, read_sources(spark, source_dir, names), EMITTED_AT, NORMALIZED_AT)
     return wh
 
@@ -284,7 +286,8 @@ def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _landed(spark, source_dir, "gold_refresh")
-    P.refresh_silver(wh)
+    if not works_on_stored(spark):
+        P.refresh_silver(wh)
     return P.refresh_gold(wh)
 
 
@@ -299,6 +302,11 @@ def build_and_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.run_pipeline(_landed(spark, source_dir, "build_and_check"))
 
 
+def check_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Only the data checks, on silver and gold as the session's lasting warehouse stores them."""
+    return P.check_stored(run_warehouse(spark, "check_layers"))
+
+
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fully re-land the sources, rebuild silver and gold, run all checks; fails as ``build_and_check`` does."""
     return P.run_pipeline(_landed(spark, source_dir, "daily_refresh"))

@@ -17,6 +17,7 @@ from .layers import Warehouse
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.salesmart.warehouse"
+STORED_CONF = "spark.salesmart.stored"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +47,11 @@ def lasting_root(spark: SparkSession) -> str | None:
     return spark.conf.get(WAREHOUSE_CONF, None) or None
 
 
+def works_on_stored(spark: SparkSession) -> bool:
+    """Whether jobs take the lasting warehouse's tables as they are instead of landing the sources again."""
+    return lasting_root(spark) is not None and spark.conf.get(STORED_CONF, "false") == "true"
+
+
 def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """The session's lasting warehouse, or else one of this run's own.
 

@@ -13,6 +13,7 @@ from helpers import rows
 from salesmart import jobs
 from salesmart.operators.gold import GOLD_BUILDERS
 from salesmart.operators.lazy import LazyTables
+from salesmart.operators.quality import ChecksFailed
 from salesmart.operators.silver import build_silver
 from salesmart.plans.erasure import ErasureIncomplete, erase_customers
 from salesmart.plans.kept_tables import CHANGE, KeptTables, differences
@@ -144,3 +145,25 @@ def test_versions_of_earlier_runs_are_named(spark, small, tmp_path):
     assert len(raised.value.folders) == 6 and all(Path(f.removeprefix("file:")).exists() for f in raised.value.folders)
     names = later.read("silver", "silver_customers").where("code % 2 = 0 and name <> ''")
     assert names.isEmpty()
+
+
+def test_stages_run_alone_on_stored_tables(spark, small, tmp_path, monkeypatch):
+    wh = Warehouse.open(spark, str(tmp_path / "root"), prefix="test_stages_")
+    monkeypatch.setattr(jobs, "run_warehouse", lambda *_: wh)
+    jobs.gold_refresh(spark, small)
+    monkeypatch.setattr(jobs, "works_on_stored", lambda _: True)
+
+    def places():
+        return {(layer, name): wh.location(layer, name) for layer in ("bronze", "silver", "gold") for name in wh.table_names(layer)}
+
+    nowhere, before = str(tmp_path / "none"), places()
+    for job, layer in ((jobs.silver_refresh, "silver"), (jobs.gold_refresh, "gold")):
+        assert job(spark, nowhere).count() == 5
+        now = places()
+        assert {key[0] for key in now if now[key] != before[key]} == {layer}
+        before = now
+    try:
+        report = jobs.check_layers(spark, nowhere)
+    except ChecksFailed as failed:
+        report = failed.report
+    assert report.count() == 48 and places() == before
