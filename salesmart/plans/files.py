@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,12 @@ class Files:
         place = self._jvm.org.apache.hadoop.fs.Path(path)
         return place, place.getFileSystem(self._conf)
 
+    def full_path(self, path: str) -> str:
+        """The path with its file system, which Python code on other machines could not tell from a short one."""
+        place, system = self._at(path)
+        full = system.makeQualified(place).toString()
+        return full.replace("file:/", "file:///", 1) if re.match("file:/[^/]", full) else full
+
     def write(self, path: str, text: str) -> None:
         """Write a new file whole: readers see all of it or nothing."""
         place, system = self._at(path)
