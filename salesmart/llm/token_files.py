@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesmart.plans.files import Files
+
 from .perfect_hash import PerfectHash, mix
 from .storage import documents
 
@@ -87,7 +89,7 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    return fs.FileSystem.from_uri(folder)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
@@ -100,6 +102,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     to the first.  An empty text has ``end_id`` alone.
     """
 
+    folder = Files(docs.sparkSession).full_path(folder)
+
     def write(batches):
         encoder = _encoder(tokenizer_file)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
@@ -198,7 +202,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     the entries that follow the first.  One task reads a shard, a few megabytes
     at a time.
     """
-    manifest = read_manifest(spark, folder)
+    manifest, folder = read_manifest(spark, folder), Files(spark).full_path(folder)
 
     def read(batches):
         for batch in batches:
@@ -229,7 +233,7 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray |
     """The ids of one document, through the manifest and one shard's index; None if there is no such document."""
     rows = read_manifest(spark, folder).where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)).collect()
     for row in rows:
-        shard = Shard(folder, row.asDict())
+        shard = Shard(Files(spark).full_path(folder), row.asDict())
         entry = int(shard.find(np.array([doc_id]))[0])
         if entry >= 0:
             return shard.ids(entry)
