@@ -20,6 +20,8 @@ from .operators import customers as C
 from .operators import demand as D
 from .operators import gold as G
 from .operators import history as H
+from .operators import past_reports as PR
+from .operators import price_changes as PC
 from .operators import quality as Q
 from .operators import reconcile as RC
 from .operators import reports as R
@@ -510,6 +512,19 @@ def revenue_at_sale_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.revenue_at_sale_price(s["silver_orders"], s["silver_order_details"], s["silver_products"], prices)
 
 
+def revenue_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly revenue report as it stood after each past load."""
+    lines = lean_silver(spark, source_dir, products=True)["silver_order_details"]
+    prices = read_source(spark, source_dir, "tbproductprices")
+    return PR.revenue_as_reported(_parsed_raw_orders(spark, source_dir), lines, prices)
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = lean_silver(spark, source_dir, products=True)
+    prices = read_source(spark, source_dir, "tbproductprices")
+    return PC.price_change_effect(s["silver_orders"], s["silver_order_details"], prices)
+
+
 def customer_account_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.merge_accounts(read_source(spark, source_dir, "tbcustomers"))
 
