@@ -140,11 +140,12 @@ def compile_patterns(patterns: list[tuple], anywhere: bool) -> Automaton:
                 todo.append(after)
             row.append(numbers[after])
         rows.append(row)
-    accepts = np.array([sum({nfa.ends[s] for s in subset if s in nfa.ends}) for subset in todo])
+    accepts = [sum({nfa.ends[s] for s in subset if s in nfa.ends}) for subset in todo]
 
     # States stay together as long as they accept alike and lead to states that are together.
     table = np.array(rows)
-    group = np.unique(accepts, return_inverse=True)[1].reshape(-1)
+    alike: dict[int, int] = {}
+    group = np.array([alike.setdefault(accepted, len(alike)) for accepted in accepts])
     while True:
         finer = np.unique(np.column_stack([group, group[table]]), axis=0, return_inverse=True)[1].reshape(-1)
         if finer.max() == group.max():
@@ -154,6 +155,6 @@ def compile_patterns(patterns: list[tuple], anywhere: bool) -> Automaton:
     place = {g: i for i, g in enumerate(order)}
     member = [int(np.flatnonzero(group == g)[0]) for g in order]
     small = [[place[g] for g in group[table[m]].tolist()] for m in member]
-    accepted = [int(accepts[m]) for m in member]
+    accepted = [accepts[m] for m in member]
     dead = next((i for i, row in enumerate(small) if not accepted[i] and set(row) == {i}), -1)
     return Automaton(classes, small, accepted, dead)

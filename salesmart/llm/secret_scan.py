@@ -1,8 +1,9 @@
 """Secrets in texts, found by one combined automaton in one pass over the bytes.
 
-Three kinds of span are looked for: ``assign`` (a keyword such as ``password``,
-a colon or equals sign, and a value of 6 or more characters), ``access`` (keys
-that begin with ``AKIA``) and ``hex`` (long lower-case hexadecimal strings).
+What counts as a secret is given as rules, each a regular expression.  The
+usual ones are ``assign`` (a keyword such as ``password``, a colon or equals
+sign, and a value of 6 or more characters), ``access`` (keys that begin with
+``AKIA``) and ``hex`` (long lower-case hexadecimal strings).
 
 The pass runs from the end of a text to its start, where the reversed patterns
 end: at the first byte of a match.  Only there does a second automaton run
@@ -11,30 +12,34 @@ forward, to find the match's end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .automaton import alt, chars, compile_patterns, repeat, reverse, seq, text
+from .automaton import compile_patterns, reverse
+from .rule_text import parse_rule
 from .storage import documents
 
-KINDS = ("assign", "access", "hex")
 
-_DIGITS = b"0123456789"
-_UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_VALUE = chars(_UPPER + _UPPER.lower() + _DIGITS + b"+/_.=-")
-_QUOTE, _SPACES = repeat(chars(b"\"'"), 0, 1), repeat(chars(b" "))
-_KEYWORD = alt(*(text(word, any_case=True) for word in (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")))
+@dataclass(frozen=True)
+class Rule:
+    """Text that ``pattern`` matches, as long as possible, is a secret of this kind.
 
+    With ``secret``, only matches that begin like one of that pattern are; the
+    others still take their text from later matches.
+    """
 
-def _assignment(least: int) -> tuple:
-    return seq(_KEYWORD, _QUOTE, _SPACES, chars(b":="), _SPACES, _QUOTE, repeat(_VALUE, least))
+    kind: str
+    pattern: str
+    secret: str | None = None
 
 
-_ACCESS = seq(text(b"AKIA"), repeat(chars(_UPPER + _DIGITS), 16))
-_HEX = repeat(chars(_DIGITS + b"abcdef"), 24)
+_ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+RULES = (Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{6,}"), Rule("access", "AKIA[A-Z0-9]{16,}"), Rule("hex", "[0-9a-f]{24,}"))
+KINDS = tuple(rule.kind for rule in RULES)
 
 
 @dataclass(frozen=True)
@@ -54,15 +59,18 @@ class SecretScanner:
     span, which a base span may overlap.
     """
 
-    def __init__(self) -> None:
-        back = compile_patterns([reverse(p) for p in (_assignment(1), _ACCESS, _HEX)], anywhere=True)
+    def __init__(self, rules: Sequence[Rule] = RULES) -> None:
+        patterns = [parse_rule(rule.pattern) for rule in rules]
+        back = compile_patterns([reverse(p) for p in patterns], anywhere=True)
         self._starts, self._start_kinds, self._first_start, self._initial = _flatten(back)
-        # The last pattern tells a full assignment from one whose value is short.
-        self._forward = compile_patterns([_assignment(1), _ACCESS, _HEX, _assignment(6)], anywhere=False)
+        # Further patterns tell secrets from matches that are none.
+        picky = [i for i, rule in enumerate(rules) if rule.secret is not None]
+        self._secret_bits = [1 << len(rules) + picky.index(i) if i in picky else 0 for i in range(len(rules))]
+        self._forward = compile_patterns(patterns + [parse_rule(rules[i].secret) for i in picky], anywhere=False)
 
     def _match(self, data: bytes, start: int, kind: int) -> tuple[int, bool]:
         """The end of the longest match of a kind from ``start``, and whether it is a secret."""
-        machine, state, end, full = self._forward, 0, start, kind != 0
+        machine, state, end, full = self._forward, 0, start, not self._secret_bits[kind]
         for i in range(start, len(data)):
             state = machine.table[state][machine.classes[data[i]]]
             if state == machine.dead:
@@ -70,7 +78,7 @@ class SecretScanner:
             accepted = machine.accepts[state]
             if accepted >> kind & 1:
                 end = i + 1
-                full = full or bool(accepted >> 3 & 1)
+                full = full or bool(accepted & self._secret_bits[kind])
         return end, full
 
     def scan(self, data: bytes) -> list[Span]:
@@ -80,9 +88,10 @@ class SecretScanner:
             state = table[state + byte]
             if state >= first:
                 starts.append((i, state))
-        spans, passed, reported = [], [0, 0, 0], [0, 0, 0]
+        kinds = range(len(self._secret_bits))
+        spans, passed, reported = [], [0 for _ in kinds], [0 for _ in kinds]
         for start, state in reversed(starts):
-            for kind in range(len(KINDS)):
+            for kind in kinds:
                 base = start >= passed[kind]
                 # An added span takes no text from base ones, only from further added ones.
                 if not self._start_kinds[state >> 8] >> kind & 1 or not base and start < reported[kind]:
@@ -116,13 +125,13 @@ def _in_code_points(data: bytes, spans: list[Span]) -> list[Span]:
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id`` and ``spans`` of every row: kind, start, end (code points, end exclusive) and base.
 
-    Spans are sorted by start, then by kind as listed in ``KINDS``.  Texts
+    Spans are sorted by start, then by kind in the order of ``rules``.  Texts
     without secrets, empty and NULL ones included, have an empty list.
     """
-    scanner = SecretScanner()
+    scanner = SecretScanner(rules)
 
     def run(batches):
         for batch in batches:
@@ -130,7 +139,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for value in batch["text"]:
                 data = value.as_buffer().to_pybytes()
                 spans = sorted(_in_code_points(data, scanner.scan(data)), key=lambda s: (s.start, s.kind))
-                found.append([{"kind": KINDS[s.kind], "start": s.start, "end": s.end, "base": s.base} for s in spans])
+                found.append([{"kind": rules[s.kind].kind, "start": s.start, "end": s.end, "base": s.base} for s in spans])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, _SPANS)], names=["doc_id", "spans"])
 
     return documents(docs, id_col, text_col).mapInArrow(

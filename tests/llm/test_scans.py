@@ -12,6 +12,8 @@ import pytest
 from salesmart.llm import decontaminate, quality, secret_scan, shard_ring
 from salesmart.llm.automaton import alt, chars, compile_patterns, repeat, seq, text
 
+from salesmart.llm.rule_text import parse_rule
+
 from .conftest import frame, made_up_text
 
 PATTERNS = {
@@ -69,6 +71,35 @@ def test_automaton_accepts_what_the_patterns_say():
         assert machine.accepts[state] == expected
 
 
+RULE_TEXTS = ["a(?:b|é)+", r"[^b\n]a{1,2}", r"(?i)B[a-c]?|\x20\d", "[é日]b?.", r"(?i:a|é)[^\W\d]", "aab?|aab?c"]
+
+
+def test_rule_texts_mean_what_regular_expressions_do():
+    machine = compile_patterns([parse_rule(rule) for rule in RULE_TEXTS], anywhere=False)
+    rng = random.Random(10)
+    for _ in range(6000):
+        word, state = "".join(rng.choices("aabbcAB 1é日\n", k=rng.randint(1, 4))), 0
+        for byte in word.encode():
+            state = machine.table[state][machine.classes[byte]]
+        expected = [bool(re.fullmatch(rule, word, re.ASCII)) for rule in RULE_TEXTS]
+        assert [bool(machine.accepts[state] >> i & 1) for i in range(len(RULE_TEXTS))] == expected, word
+
+
+@pytest.mark.parametrize("rule", ["a*", "", "^a", "a$", r"(a)\1", "a(?=b)", "a+?b", "[^é]"])
+def test_rules_that_no_automaton_can_follow(rule):
+    with pytest.raises(ValueError):
+        parse_rule(rule)
+
+
+def test_secrets_by_rules_of_the_caller(spark):
+    # Made-up credentials; more rules than an integer of 64 bits can number.
+    rules = [secret_scan.Rule("key", r"sk_(?:live|test)_\w{4,}"), secret_scan.Rule("pin", r"(?i)pin: \d+", r"(?i)pin: \d{4}")]
+    rules += [secret_scan.Rule(f"code{i}", f"<{i}>") for i in range(70)]
+    found = secret_scan.find_secrets(frame(spark, [(1, "é sk_live_abc1 PIN: 123 pin: 98765 <69> AKIA"), (2, "sk_test_a <70>")]), rules=rules)
+    assert {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found.collect()} == {
+        1: [("key", 2, 14), ("pin", 24, 34), ("code69", 35, 39)], 2: []}
+
+
 def test_benchmark_copies(spark):
     rng = random.Random(4)
     items = [(i, made_up_text(rng, 30)) for i in range(20)] + [(50, None), (51, "ba"), (52, "")]
