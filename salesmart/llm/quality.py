@@ -97,6 +97,30 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, seed: int = 7) -> float:
+    """The share of good texts among unlabelled ones.
+
+    A first model is fitted to half of either sample.  Of the other halves, the
+    part of unlabelled texts above a score, over that of good ones, can only be
+    too large, by the bad texts up there.  So the share is taken at the score
+    where this quotient, with its margin of error, is smallest.
+    """
+    draw = np.random.default_rng(seed)
+
+    def halves(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = draw.permutation(rows)
+        return rows[::2], rows[min(1, len(rows) - 1)::2]  # a single row serves as both
+
+    (fit_good, good), (fit_mixed, mixed) = halves(good), halves(unlabelled)
+    first = QualityModel().fit(fit_good, fit_mixed, 0.5)
+    from_good, from_mixed = np.sort(first.score(good)), np.sort(first.score(mixed))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above = 1 - np.searchsorted(from_mixed, from_good) / len(mixed)
+    margin = (len(good) ** -0.5 + len(mixed) ** -0.5) * np.sqrt(np.log(40) / 2)
+    best = np.argmin((above + margin) / above_good)
+    return float(np.clip(above[best] / above_good[best], 0.01, 0.99))
+
+
 def held_out(id_col: str = "doc_id", folds: int = 3) -> F.Column:
     """Whether a row's labels are never learned from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 1, F.lit(False))
@@ -115,20 +139,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prio
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
     Labels of held-out rows are not used.  Trusted good documents are the rows
-    with quality 1.  The class prior, unless given, is estimated as the share
-    of quality 1 among all labels that may be used.  The model is fitted to at
+    with quality 1; those with quality 0 serve for nothing.  The class prior,
+    unless given, is estimated from the same samples.  The model is fitted to at
     most ``max_rows`` good and as many unlabelled documents, those with the
     smallest hashed ids.  Without any document of usable quality 1 there is
     nothing to learn, and the model gives every text 0.5.
     """
     texts = documents(docs)
-    usable = labels.select("doc_id", "quality").where(~held_out()).where("quality is not null and doc_id is not null")
-    if prior is None:
-        prior = usable.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if not prior:
-        return QualityModel()
+    usable = labels.select("doc_id", "quality").where(~held_out()).where("quality = 1 and doc_id is not null")
     order = [F.xxhash64("doc_id"), "doc_id"]
-    trusted = usable.where("quality = 1").select("doc_id").distinct().orderBy(*order).limit(max_rows)
+    trusted = usable.select("doc_id").distinct().orderBy(*order).limit(max_rows)
     mixture = texts.select("doc_id").distinct().orderBy(*order).limit(max_rows)
 
     def sample(ids: DataFrame) -> np.ndarray:
@@ -139,7 +159,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prio
     good = sample(trusted)
     if not len(good):
         return QualityModel()
-    return QualityModel().fit(good, sample(mixture), min(prior, 0.99))
+    mixed = sample(mixture)
+    return QualityModel().fit(good, mixed, estimate_prior(good, mixed) if prior is None else prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

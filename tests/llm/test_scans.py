@@ -204,6 +204,20 @@ def test_quality_on_held_out_rows(spark):
     assert {r["doc_id"]: r["score"] for r in again.collect()} == {r["doc_id"]: r["score"] for r in found}
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_texts_is_estimated_without_bad_examples(share):
+    draw = np.random.default_rng(1)
+    bad = draw.random(6000) >= share
+    mixed = draw.normal(size=(6000, 4)) + 3 * bad[:, None]
+    assert abs(quality.estimate_prior(draw.normal(size=(2000, 4)), mixed) - share) < 0.06
+
+
+def test_one_good_text_is_enough_to_fit(spark):
+    docs = frame(spark, [(0, "One good text."), (3, "!!!! |||| !!!!")])
+    model = quality.fit_quality(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
+    assert all(0 <= r["score"] <= 1 for r in quality.score_quality(docs, model).collect())
+
+
 def test_nothing_to_learn_quality_from(spark, no_docs, odd_docs, odd_texts):
     labels = spark.createDataFrame([(0, 0), (7, 0), (5000, 1), (5001, 1), (5002, 1)], "doc_id long, quality int")
     for docs, known in ((odd_docs, labels), (odd_docs, labels.where("false")), (no_docs, labels)):
