@@ -113,6 +113,13 @@ def test_passages_cut_at_any_place(spark):
     check_bytes(frame(spark, texts), texts, crowd=3)
 
 
+def test_strings_repeated_at_a_short_distance(spark):
+    rng = random.Random(5)
+    texts = [(i, made_up_text(rng, 10) + (made_up_text(rng, 60)[:period] * 300)[:period + 150] + made_up_text(rng, 10))
+             for i, period in enumerate((1, 2, 8, 9, 30, 67, 68, 69, 70, 90, 100, 127, 128, 129, 200))]
+    check_bytes(frame(spark, texts), texts)
+
+
 def test_suffix_order_and_common_prefixes():
     rng = random.Random(2)
     strings = [bytes(rng.choices(b"ab", k=rng.randint(0, 40))) for _ in range(50)]
