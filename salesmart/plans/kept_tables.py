@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .layers import Warehouse, _columns, _quote
+from .layers import COMPRESSION, Warehouse, _columns, _quote
 
 CHANGE, GONE = "_change", "_gone"
 APPLIED_PROPERTY = "salesmart.applied"
@@ -72,7 +72,7 @@ class KeptTables:
         if not wh.exists(layer, name):
             wh.create_partitioned(layer, name, f"{_columns(rows)}, `{CHANGE}` int", CHANGE, f"{wh.root}/{layer}/{name}")
         path = wh.new_version_path(layer, name)
-        rows.sortWithinPartitions(*self.keys[name]).write.parquet(path)
+        rows.sortWithinPartitions(*self.keys[name]).write.parquet(path, compression=COMPRESSION)
         ident, part = wh.ident(layer, name), f"PARTITION (`{CHANGE}` = {number})"
         wh.spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS {part}")  # of a run that stopped before its commit
         wh.spark.sql(f"ALTER TABLE {ident} ADD {part} LOCATION '{_quote(path)}'")

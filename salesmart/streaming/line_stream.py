@@ -28,7 +28,7 @@ from ..functions import line_revenue, period_text, utc_date
 from ..operators.gold import summarize_orders
 from ..operators.silver import silver_order_details, silver_orders
 from ..plans import history_sync as HS
-from ..plans.layers import Warehouse
+from ..plans.layers import COMPRESSION, Warehouse
 from ..schemas import MONEY_SUM, SOURCE_SCHEMAS, nullable
 from .batches import BATCH_COLUMN, batch_table, commit_batch, rocksdb_state, run_to_end
 from .raw_stream import checkpoint_path
@@ -60,6 +60,7 @@ def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
     enriched = silver_order_details(lines, products)
     run_to_end(lambda: enriched.writeStream.format("parquet")
                .option("path", out)
+               .option("compression", COMPRESSION)
                .option("checkpointLocation", checkpoint_path(wh, name))
                .trigger(availableNow=True)
                .start())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def test_replace_whole_and_read_back(spark):
     assert sorted(r.id for r in second.collect()) == [0, 0, 1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("keys", [(), ("id",)])
+def test_row_ids_are_stored_compressed(spark, keys):
+    """As text, a row id has 36 characters and 16 bytes of content."""
+    wh, rows = run_warehouse(spark, "test-compression"), 20_000
+    stored = wh.materialize(spark.range(rows).select("id", F.expr("uuid()").alias("_row_id")), "scratch", "ids", bucket_by=keys)
+    sizes = 0
+    for path in stored.inputFiles():
+        meta = pq.ParquetFile(path.removeprefix("file://").removeprefix("file:")).metadata
+        sizes += sum(meta.row_group(i).column(1).total_compressed_size for i in range(meta.num_row_groups))
+    assert sizes < 28 * rows
+
+
 def test_failed_write_keeps_previous_table(spark):
     wh = run_warehouse(spark, "test-failed-write")
     wh.materialize(spark.range(4), "scratch", "kept")
