@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -122,3 +123,6 @@ def test_readers_keep_the_last_good_build(spark, small):
     assert len(first.paths) == 10 and first.read("silver", "silver_categories").count() == sources["tbcategories"].count()
     assert not publish_checked(spark, root, twice, START, START)[0]
     assert Publication.latest(spark, root).paths == first.paths
+    # The landed sources, most of what a build stores, do not stay with it.
+    assert not list(Path(root).glob("builds/*/bronze/**/*.parquet"))
+    assert len(list(Path(root).glob("builds/*/silver/silver_orders"))) == 3
