@@ -48,9 +48,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and the text that they decode to."""
+    """``doc_id``, ``n_tokens``, ``ids`` and the text that they decode to.
+
+    The ids are stored before they are decoded, so that no task needs the
+    memory of two Python workers at once.
+    """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    ids = Scratch(spark, "corpus-ids").store(byte_bpe.encode_documents(docs, ranks), "ids")
+    return byte_bpe.decode_documents(ids, ranks)
 
 
 STAGES = [
