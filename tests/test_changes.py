@@ -104,7 +104,7 @@ def stored_text(root: str) -> str:
 
 def test_no_stored_file_keeps_an_erased_customer(spark, tmp_path):
     # Made-up people: two share name and email, and only the first still orders.
-    people = [(1, "Ada Keeps", "Road 1", "111", "ada@example.com"), (2, "Ada Keeps", "Lane 2222", "222", "ada@example.com"),
+    people = [(1, "Ada Keeps", "Road 1", "111", "ada@example.com"), (2, "Ada Keeps", "Lane 2222", "222 222", "ada@example.com"),
               (3, "Bob Leaves", "Way 3333", "333-333", "bob@example.com"), (4, None, None, None, None)]
     orders = [(10, 1, "2026-05-01 00:00:00"), (11, 3, "2025-12-31 23:59:59"), (12, 2, "2024-01-01 00:00:00"), (13, None, "2026-06-01 00:00:00")]
     source = {
@@ -123,12 +123,13 @@ def test_no_stored_file_keeps_an_erased_customer(spark, tmp_path):
     kept = {r["code"]: tuple(r)[1:] for r in found.collect()}
     assert kept[1][:4] == people[0][1:] and kept[1][5] is False
     assert all(kept[c] == ("", "", "", "", None, True) for c in (2, 3, 4))
-    files = found.inputFiles()
-    root = files[0].removeprefix("file://").removeprefix("file:").split("/silver/")[0]
+    # The result also reads the stored list of erased codes, which lies elsewhere.
+    file = next(f for f in found.inputFiles() if "/silver/" in f)
+    root = file.removeprefix("file://").removeprefix("file:").split("/silver/")[0]
     stored = stored_text(root)
     assert "Ada Keeps" in stored and "Desk" in stored
-    for secret in ("Bob", "bob@", "333-333", "Way 3333", "Lane 2222", "222"):
-        assert secret not in stored.replace("Lane 2222", "" if secret == "222" else "Lane 2222"), secret
+    for secret in ("Bob", "bob@", "333-333", "Way 3333", "Lane 2222", "222 222"):
+        assert secret not in stored, secret
     customers = spark.read.parquet(*(str(p) for p in Path(root, "gold", "gold_sales_by_customer").iterdir()))
     assert {(r["customer_name"], r["total_orders"]) for r in customers.collect()} == {("Ada Keeps", 1), ("", 3)}
 
