@@ -12,9 +12,10 @@
   per order and month), which keeps the distinct count exact across batches,
   and the other months are carried over unchanged.
 * ``order_summary_stream`` - keeps the order summary current while orders and
-  lines both arrive, in any order.  Keyed state holds what has arrived of each
-  order; every batch commits the new totals of the orders it changed, so a
-  replayed batch writes the same totals again.
+  lines both arrive, in any order.  Every batch commits what it adds to the
+  totals of its orders as one partition, so a replayed batch adds nothing
+  twice.  Totals are additive, so no batch needs what came before it: its cost
+  does not depend on how many orders the stream has seen.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ from pyspark.sql import functions as F
 from ..functions import line_revenue, period_text, utc_date
 from ..operators.gold import summarize_orders
 from ..operators.silver import silver_order_details, silver_orders
-from ..plans import history_sync as HS
 from ..plans.layers import COMPRESSION, Warehouse
 from ..schemas import MONEY_SUM, SOURCE_SCHEMAS, nullable
-from .batches import BATCH_COLUMN, batch_table, commit_batch, rocksdb_state, run_to_end
+from .batches import batch_table, commit_batch, run_to_end
 from .raw_stream import checkpoint_path
 
 
@@ -126,8 +126,8 @@ def publish_monthly(wh: Warehouse, partials: str, name: str,
     return wh.materialize(monthly, "gold", name, sort_by=["year", "month"])
 
 
-_TOTALS_DDL = ("code bigint, orders array<struct<order_date: timestamp, customer_name: string, customer_email: string>>, "
-               "_items bigint, _revenue decimal(38,2)")
+_ADDED_DDL = ("code bigint, orders array<struct<order_date: timestamp, customer_name: string, customer_email: string>>, "
+              "_items bigint, _revenue decimal(38,2)")
 
 
 def order_summary_stream(wh: Warehouse, orders_landing: str, lines_landing: str, customers: DataFrame,
@@ -138,32 +138,30 @@ def order_summary_stream(wh: Warehouse, orders_landing: str, lines_landing: str,
     An order appears once it and one of its lines are there.  Nothing expires,
     so a line may come any time before or after its order.
     """
-    totals = f"{name}_totals"
-    batch_table(wh, totals, _TOTALS_DDL)
+    added = f"{name}_added"
+    batch_table(wh, added, _ADDED_DDL)
     orders = silver_orders(_as_bronze(read_source_stream(wh.spark, orders_landing, files_per_batch, "tborders")), customers)
     lines = silver_order_details(_as_bronze(read_source_stream(wh.spark, lines_landing, files_per_batch)), products)
     arrivals = orders.select("code", F.struct("order_date", "customer_name", "customer_email").alias("order")).unionByName(
         lines.select(F.col("orders_code").alias("code"), "quantity", line_revenue().alias("revenue")),
         allowMissingColumns=True)
-    changed = arrivals.groupBy("code").agg(
-        F.collect_list("order").alias("orders"), F.sum("quantity").alias("_items"),
-        F.sum("revenue").cast(MONEY_SUM).alias("_revenue"),
-    ).where((F.size("orders") > 0) & F.col("_items").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        HS.write_partition(wh, totals, BATCH_COLUMN, str(batch_id), batch)
+        commit_batch(wh, added, batch_id, batch.groupBy("code").agg(
+            F.collect_list("order").alias("orders"), F.sum("quantity").alias("_items"),
+            F.sum("revenue").cast(MONEY_SUM).alias("_revenue")))
 
-    with rocksdb_state(wh.spark):
-        run_to_end(lambda: changed.writeStream.outputMode("update").foreachBatch(process)
-                   .option("checkpointLocation", checkpoint_path(wh, name))
-                   .trigger(availableNow=True)
-                   .start())
+    run_to_end(lambda: arrivals.writeStream.foreachBatch(process)
+               .option("checkpointLocation", checkpoint_path(wh, added))
+               .trigger(availableNow=True)
+               .start())
     return stored_order_summary(wh, name)
 
 
 def stored_order_summary(wh: Warehouse, name: str = "order_summary") -> DataFrame:
-    """The summary as of the last committed batch: the newest totals of every order."""
-    totals = F.struct("orders", "_items", "_revenue")
-    newest = wh.read("bronze", f"{name}_totals").groupBy("code").agg(
-        F.max_by(totals, F.col(BATCH_COLUMN).cast("long")).alias("_t"))
-    return summarize_orders(newest.select("code", F.inline("_t.orders"), "_t._items", "_t._revenue"))
+    """The summary as of the last committed batch: all that the batches added to each order."""
+    totals = wh.read("bronze", f"{name}_added").groupBy("code").agg(
+        F.flatten(F.collect_list("orders")).alias("orders"), F.sum("_items").alias("_items"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("_revenue"),
+    ).where(F.col("_items").isNotNull())
+    return summarize_orders(totals.select("code", F.inline("orders"), "_items", "_revenue"))

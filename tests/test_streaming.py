@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from decimal import Decimal
 
+from salesmart.plans.files import Files
 from salesmart.plans.workspace import run_warehouse
 from salesmart.schemas import RAW_SCHEMA, SOURCE_SCHEMAS, nullable
 from salesmart.streaming import line_stream as LS
@@ -89,3 +90,7 @@ def test_order_summary_from_orders_and_lines_in_any_order(spark):
     # An order after its line, a repeated line, and one of an unknown product.
     assert arrive([order(3, 8)], [line(1, 3), line(3, 2, product=9)]) == {
         1: ("Ann", 6, Decimal("15.00")), 3: ("", 3, Decimal("2.50"))}
+    # Batches do not carry every order that ever came along with them.
+    files = Files(spark)
+    checkpoints = files.folders(f"{wh.root}/_streams")
+    assert checkpoints and not any(files.exists(f"{folder}/state") for folder in checkpoints)
