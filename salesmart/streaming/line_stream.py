@@ -47,6 +47,11 @@ def _as_bronze(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_emitted_at", now).withColumn("_normalized_at", now)
 
 
+def _shuffled(products: DataFrame) -> DataFrame:
+    """Products for a join that shuffles them: a broadcast would take them through the driver in every batch."""
+    return products.hint("merge")
+
+
 def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
                         name: str = "silver_order_details",
                         files_per_batch: int | None = None) -> DataFrame:
@@ -57,7 +62,7 @@ def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
     """
     out = f"{wh.root}/silver/{name}_stream"
     lines = _as_bronze(read_source_stream(wh.spark, landing, files_per_batch))
-    enriched = silver_order_details(lines, products)
+    enriched = silver_order_details(lines, _shuffled(products))
     run_to_end(lambda: enriched.writeStream.format("parquet")
                .option("path", out)
                .option("compression", COMPRESSION)

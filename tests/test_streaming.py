@@ -114,3 +114,27 @@ def test_order_summary_from_orders_and_lines_in_any_order(spark):
     files = Files(spark)
     checkpoints = files.folders(f"{wh.root}/_streams")
     assert checkpoints and not any(files.exists(f"{folder}/state") for folder in checkpoints)
+
+
+def _land_lines(spark, landing, *files):
+    for rows in files:
+        lines = spark.createDataFrame(rows, "orders long, product long, quantity int, salesvalue decimal(18,2)")
+        lines.select(*SOURCE_SCHEMAS["tborderdetail"].names).coalesce(1).write.mode("append").parquet(landing)
+
+
+def _products(spark):
+    return spark.createDataFrame([(1, "cup", Decimal("2.50"))], "code long, description string, sale_value decimal(18,2)")
+
+
+def test_batches_of_lines_do_not_take_the_products_through_the_driver(spark):
+    wh = run_warehouse(spark, "test-stream-enrich")
+    landing = f"{wh.root}/_landing/lines"
+    _land_lines(spark, landing, [(1, 1, 2, None)], [(1, 1, 2, None), (2, 7, 5, None)])
+    largest = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(largest, "1b")  # any broadcast fails
+    try:
+        found = LS.enrich_lines_stream(wh, landing, _products(spark), files_per_batch=1)
+    finally:
+        spark.conf.unset(largest)
+    assert sorted((r.orders_code, r.product_description, r.quantity) for r in found.collect()) == [
+        (1, "cup", 2), (1, "cup", 2), (2, "", 5)]
