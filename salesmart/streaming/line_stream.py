@@ -7,10 +7,9 @@
 * ``monthly_revenue_stream`` - keeps distinct orders and revenue per month
   current.  Structured Streaming has no distinct-count aggregation, and a
   replayed batch must not count twice, so each batch commits its revenue per
-  (month, order) as one partition of a small partials table; the months the
-  batch touched are then re-aggregated from the committed partials (one row
-  per order and month), which keeps the distinct count exact across batches,
-  and the other months are carried over unchanged.
+  order as one partition.  An order that several batches bring is summed up
+  before orders are counted, which keeps the distinct count exact.  Orders
+  meet their months once a run and not in every batch.
 * ``order_summary_stream`` - keeps the order summary current while orders and
   lines both arrive, in any order.  Every batch commits what it adds to the
   totals of its orders as one partition, so a replayed batch adds nothing
@@ -20,8 +19,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,61 +71,37 @@ def enrich_lines_stream(wh: Warehouse, landing: str, products: DataFrame,
 
 def monthly_revenue_stream(wh: Warehouse, landing: str, orders: DataFrame, products: DataFrame,
                            name: str = "monthly_revenue", files_per_batch: int | None = None) -> DataFrame:
-    """Monthly distinct orders and revenue over all lines processed so far."""
-    partials = f"{name}_partials"
-    batch_table(wh, partials, "year int, month int, code bigint, revenue decimal(38,2)")
-    o = orders.select(
-        F.col("code"), F.year(utc_date("order_date")).alias("year"), F.month(utc_date("order_date")).alias("month")
-    )
+    """Monthly distinct orders and revenue over all lines processed so far.
+
+    ``gold.<name>`` is published once the lines that have arrived are
+    processed; :func:`monthly_revenue` tells the months as of the last
+    committed batch at any time.
+    """
+    added = f"{name}_added"
+    batch_table(wh, added, "code bigint, revenue decimal(38,2)")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = silver_order_details(_as_bronze(batch), products)
-        per_order = clean.groupBy("orders_code").agg(F.sum(line_revenue()).alias("_rev"))
-        j = o.join(per_order, o["code"] == per_order["orders_code"], "inner")
-        part = j.groupBy("year", "month", "code").agg(F.sum("_rev").cast(MONEY_SUM).alias("revenue"))
-        commit_batch(wh, partials, batch_id, part.sortWithinPartitions("year", "month"))
-        # Republish even when the batch was committed by an earlier attempt:
-        # that attempt may have stopped before publishing.
-        batch_months = wh.read("bronze", partials).where(F.col("_batch") == F.lit(str(batch_id)))
-        months = [(r.year, r.month) for r in batch_months.select("year", "month").distinct().collect()]
-        if months:
-            publish_monthly(wh, partials, name, months)
+        clean = silver_order_details(_as_bronze(batch), _shuffled(products))
+        commit_batch(wh, added, batch_id, clean.groupBy(F.col("orders_code").alias("code")).agg(
+            F.sum(line_revenue()).cast(MONEY_SUM).alias("revenue")))
 
     lines = read_source_stream(wh.spark, landing, files_per_batch)
     run_to_end(lambda: lines.writeStream.foreachBatch(process)
-               .option("checkpointLocation", checkpoint_path(wh, name))
+               .option("checkpointLocation", checkpoint_path(wh, added))
                .trigger(availableNow=True)
                .start())
-    if not wh.exists("gold", name):
-        publish_monthly(wh, partials, name)
-    return wh.read("gold", name)
-
-
-def publish_monthly(wh: Warehouse, partials: str, name: str,
-                    months: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Re-aggregate the given months (all when None) from committed partials.
-
-    Other months are carried over from the published table.  Partials are
-    sorted by month within their files, so the month filter skips row groups.
-    """
-    p = wh.read("bronze", partials)
-    wanted = None
-    if months is not None:
-        # Plain equalities, so the filter reaches the Parquet scan.
-        wanted = reduce(lambda a, b: a | b, [
-            (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m)) for y, m in sorted(set(months))
-        ])
-        p = p.where(wanted)
-    g = p.groupBy("year", "month").agg(
-        F.count_distinct("code").cast("bigint").alias("total_orders"),
-        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
-    )
-    monthly = g.select("year", "month", period_text("year", "month").alias("period"),
-                       "total_orders", "total_revenue")
-    if wanted is not None and wh.exists("gold", name):
-        kept = wh.read("gold", name).where(~wanted)
-        monthly = kept.unionByName(monthly)
-    return wh.materialize(monthly, "gold", name, sort_by=["year", "month"])
+    return wh.materialize(monthly_revenue(wh, orders, name), "gold", name, sort_by=["year", "month"])
+
+
+def monthly_revenue(wh: Warehouse, orders: DataFrame, name: str = "monthly_revenue") -> DataFrame:
+    """The months as of the last committed batch: all that the batches added to each order, by the order's month."""
+    revenue = wh.read("bronze", f"{name}_added").groupBy("code").agg(F.sum("revenue").alias("revenue"))
+    day = utc_date("order_date")
+    per_order = (orders.select("code", F.year(day).alias("year"), F.month(day).alias("month")).join(revenue, "code")
+                 .groupBy("code", "year", "month").agg(F.sum("revenue").alias("revenue")))
+    return per_order.groupBy("year", "month").agg(
+        F.count("*").alias("total_orders"), F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+    ).select("year", "month", period_text("year", "month").alias("period"), "total_orders", "total_revenue")
 
 
 _ADDED_DDL = ("code bigint, orders array<struct<order_date: timestamp, customer_name: string, customer_email: string>>, "

@@ -126,6 +126,24 @@ def _products(spark):
     return spark.createDataFrame([(1, "cup", Decimal("2.50"))], "code long, description string, sale_value decimal(18,2)")
 
 
+def test_months_are_exact_across_batches_and_published_once_a_run(spark):
+    wh = run_warehouse(spark, "test-stream-months")
+    landing = f"{wh.root}/_landing/lines"
+    # Order 3 is there twice, in two months.
+    orders = spark.createDataFrame([(1, _t(10)), (2, _t(11)), (3, _t(12)), (3, datetime(2025, 4, 1, tzinfo=UTC)), (4, _t(1))],
+                                   "code long, order_date timestamp")
+
+    def arrive(*files):
+        _land_lines(spark, landing, *files)
+        found = LS.monthly_revenue_stream(wh, landing, orders, _products(spark), files_per_batch=1)
+        return sorted((r.period, r.total_orders, r.total_revenue) for r in found.collect())
+
+    assert arrive([(1, 1, 2, None), (9, 1, 1, None)], [(1, 1, 1, None), (2, 7, 5, None)]) == [("2025-03", 2, Decimal("7.50"))]
+    assert arrive([(1, 1, 1, None)], [(3, 1, 4, None), (None, 1, 1, None)]) == [
+        ("2025-03", 3, Decimal("20.00")), ("2025-04", 1, Decimal("10.00"))]
+    assert len(Files(spark).folders(f"{wh.root}/gold/monthly_revenue")) == 2
+
+
 def test_batches_of_lines_do_not_take_the_products_through_the_driver(spark):
     wh = run_warehouse(spark, "test-stream-enrich")
     landing = f"{wh.root}/_landing/lines"
