@@ -10,7 +10,7 @@ from .numeric import (
     share_pct,
     zero_money,
 )
-from .records import JSON_WRITE_OPTIONS, is_json_object, row_hash, row_json
+from .records import JSON_WRITE_OPTIONS, is_json_object, row_hash, row_json, text_hash
 from .timefields import (
     epoch,
     is_order_time_text,
@@ -39,6 +39,7 @@ __all__ = [
     "round2",
     "row_hash",
     "row_json",
+    "text_hash",
     "share_pct",
     "utc_date",
     "utc_month",

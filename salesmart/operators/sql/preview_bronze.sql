@@ -23,10 +23,10 @@ parsed AS (
 normalized AS (
     SELECT code, customer, orderdate, _row_id, _emitted_at,
            TIMESTAMP '2027-01-02 00:00:00' AS _normalized_at,
-           sha256('{"code":' || COALESCE(CAST(code AS VARCHAR), 'null')
+           left(sha256('{"code":' || COALESCE(CAST(code AS VARCHAR), 'null')
                   || ',"customer":' || COALESCE(CAST(customer AS VARCHAR), 'null')
                   || ',"orderdate":' || COALESCE('"' || strftime(orderdate, '%Y-%m-%dT%H:%M:%S.%fZ') || '"', 'null')
-                  || '}') AS _row_hash
+                  || '}'), 32) AS _row_hash
     FROM parsed
 )
 SELECT * FROM normalized

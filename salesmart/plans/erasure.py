@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import JSON_WRITE_OPTIONS
+from ..functions import JSON_WRITE_OPTIONS, text_hash
 from ..schemas import SOURCE_SCHEMAS
 from ..sources.envelope import with_record
 from .files import Files
@@ -56,7 +56,7 @@ def erase_customers(wh: Warehouse, codes: DataFrame) -> DataFrame:
 
     typed = wh.read("bronze", "tbcustomers")
     clean = {name: F.when(F.col("_erased").isNull(), F.col(name)) for name in PERSONAL}
-    clean["_row_hash"] = F.when(F.col("_erased").isNull(), F.col("_row_hash")).otherwise(F.sha2(payload, 256))
+    clean["_row_hash"] = F.when(F.col("_erased").isNull(), F.col("_row_hash")).otherwise(text_hash(payload))
     found = typed.join(erased, typed["code"] == F.col("_erased"), "left")
     wh.materialize(found.select(*(clean.get(c, F.col(c)).alias(c) for c in typed.columns)), "bronze", "tbcustomers")
 

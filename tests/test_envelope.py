@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timezone
 
 import pytest
@@ -28,6 +29,16 @@ def test_raw_then_normalize_returns_the_source(spark, odd, name):
     raw.unpersist()
 
 
+def test_row_ids_are_new_uuids_that_take_little_room(spark, tmp_path):
+    rows = 20_000
+    raw = to_raw(spark.range(0, rows, 1, 4), T0)
+    first, second = ({r._row_id for r in df.collect()} for df in (raw, to_raw(spark.range(rows), T0)))
+    assert len(first | second) == 2 * rows
+    assert all(str(uuid.UUID(i)) == i and uuid.UUID(i).version == 8 for i in first)
+    raw.select("_row_id").write.parquet(f"{tmp_path}/ids", compression="zstd")
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 4 * rows
+
+
 def test_payload_keeps_nulls_case_and_microseconds(spark):
     df = spark.createDataFrame(
         [(7, None, datetime(2001, 2, 3, 4, 5, 6, 789012))], "code bigint, Name string, BirthDate timestamp_ntz"

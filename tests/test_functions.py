@@ -56,3 +56,4 @@ def test_row_hash_separates_null_empty_and_text_null(spark):
     hashes = [r[0] for r in df.select(row_hash("a", "b")).collect()]
     assert hashes[0] == hashes[3]
     assert len({hashes[0], hashes[1], hashes[2], hashes[4]}) == 4
+    assert {len(h) for h in hashes} == {32}  # every stored row has one
