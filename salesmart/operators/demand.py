@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from ..functions import utc_date
 
 
+LINES_PER_TASK = 500_000
+
+
 def products_bought_together(lines: DataFrame, products: DataFrame, companions: int = 5) -> DataFrame:
     """For each product, the products that share most orders with it, and their lift.
 
     An order's distinct products are its basket.  Lines are shuffled once, on
     their order, which serves the removal of repeats and the pairing alike.
+    There are as many partitions as the number of lines asks for, so that a task
+    holds no more pairs when there are more lines.
     Each pair is counted once and then read from both sides.  Of a product with
     very many companions, every task passes on its best few only.
     """
     known = products.select(F.col("code").alias("product_code")).distinct()
+    # A given number is kept; otherwise small partitions are merged into one for each core.
+    partitions = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
     baskets = (lines.select("orders_code", "product_code").join(known, "product_code", "left_semi")
-               .repartition("orders_code").distinct())
+               .repartition(partitions, "orders_code").distinct())
     others = baskets.select("orders_code", F.col("product_code").alias("companion_code"))
     pairs = (baskets.join(others, "orders_code").where("product_code < companion_code")
              .groupBy("product_code", "companion_code").agg(F.count("*").alias("shared_orders")))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
 from salesmart import jobs
+from salesmart.operators import demand
 from salesmart.operators.customers import merge_accounts, rfm_scores, values_at
 from salesmart.operators.demand import products_bought_together
 from salesmart.plans.profile import profile_table
@@ -51,6 +53,14 @@ def test_companions(spark):
     assert found == {(10, 1, 20, 2, 1.0), (20, 1, 10, 2, 1.0), (30, 1, 10, 1, 1.0)}
 
 
+def test_more_lines_are_paired_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(demand, "LINES_PER_TASK", 2)
+    lines = spark.range(154).selectExpr("id div 2 orders_code", "id % 2 product_code")
+    found = products_bought_together(lines, spark.range(2).withColumnRenamed("id", "code"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 1, 77, 1.0), (1, 1, 0, 77, 1.0)}
+    assert re.search(r"hashpartitioning\(orders_code#\d+L?, 77\)", found._jdf.queryExecution().toString())
+
+
 def test_profile_counts_nulls_and_distinct_values(spark):
     df = spark.createDataFrame([(None, 0.0, 1), ("", -0.0, 1), ("a", 2.5, 1), ("A", None, 1)], "`a.b` string, c double, _load int")
     assert [tuple(r) for r in profile_table(df).collect()] == [("a.b", 4, 1, 3), ("c", 4, 1, 2)]
